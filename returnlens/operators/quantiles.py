@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKETS = 256
+# Largest number of distinct values per group that one task may hold.
+MAX_DISTINCT_IN_ONE_TASK = 200_000
 
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
@@ -28,13 +30,25 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFr
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = _BUCKETS, counts: DataFrame | None = None) -> DataFrame:
+                    buckets: int = _BUCKETS, counts: DataFrame | None = None,
+                    one_task_limit: int = MAX_DISTINCT_IN_ONE_TASK) -> DataFrame:
     """One row per group: ``n`` and ``q`` (array of the exact quantiles at ``probs``).
 
     ``counts`` may pass a precomputed :func:`value_counts` frame.
     """
     g = list(group_cols)
+    if not g:
+        df = df.withColumn("_all", F.lit(0))
+        out = exact_quantiles(df, ["_all"], value, probs, buckets, one_task_limit=one_task_limit)
+        return out.drop("_all")
     vc = counts if counts is not None else value_counts(df, g, value)
+    widest = vc.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= one_task_limit:
+        # Every group has few distinct values: one exact, frequency-weighted
+        # percentile per group holds at most that many entries.
+        return vc.groupBy(*g).agg(
+            F.sum("_c").alias("n"),
+            F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("q"))
     fracs = [i / buckets for i in range(1, buckets)]
     bounds = vc.groupBy(*g).agg(
         F.sum("_c").alias("_n"),
