@@ -214,3 +214,38 @@ def sample_orders(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 4
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview(table(spark, data_dir, "linehaul_segments"), ["segment_id"])
+
+
+def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A long-format profile of the labelled orders and the raw exports.
+
+    One row per (section, item, measure): missing values, duplicate keys,
+    class balance, weekday and state rates, price by outcome, distinct
+    counts, top products, and row counts of the courier exports.
+    """
+    lab = labelled(spark, data_dir)
+    parts = []
+
+    def long(df: DataFrame, section: str, item, measures) -> DataFrame:
+        item_col = F.lit(item) if isinstance(item, str) and not item.startswith("col:") else F.col(item[4:]).cast("string")
+        arr = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return df.select(F.lit(section).alias("section"), item_col.alias("item"), F.inline(arr))
+
+    parts.append(long(reports.missing_profile(lab), "missing_values", "col:column_name", ["null_count", "null_pct"]))
+    parts.append(long(duplicate_keys(spark, data_dir), "duplicate_keys", "col:table_name", ["duplicate_rows"]))
+    parts.append(long(reports.class_balance(lab), "class_balance", "col:is_rto", ["n", "share", "imbalance_ratio"]))
+    parts.append(long(reports.rate_by_weekday(feat.add_calendar(lab)), "rate_by_weekday", "col:day_name",
+                      ["orders", "returns", "return_rate"]))
+    parts.append(long(reports.state_return_report(lab), "rate_by_state", "col:delivery_state",
+                      ["orders", "returns", "return_pct"]))
+    parts.append(long(reports.price_by_outcome(lab), "price_by_outcome", "col:is_rto",
+                      ["avg_list_price", "avg_final_price", "avg_shipping"]))
+    parts.append(long(reports.distinct_counts(lab), "distinct_counts", "labelled", ["n_states", "n_pins"]))
+    parts.append(long(reports.top_products_min_orders(lab), "top_products", "col:product_name", ["orders", "return_rate"]))
+    for name in ("courier_shipments", "linehaul_segments"):
+        counts = table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(long(counts, "table_rows", name, ["rows"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
