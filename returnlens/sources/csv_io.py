@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_NULL_MARKER = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -34,6 +36,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     ``multiline`` allows quoted values with line breaks (each file is then
     read by one task).
     """
-    opts = dict(CSV_OPTIONS, emptyValue="", mode="FAILFAST", multiLine=str(multiline).lower(),
-                enforceSchema="false")
+    # The parser hands an unquoted empty field over as ``nullValue`` and a
+    # quoted empty one as ``emptyValue``; a sentinel null marker keeps the
+    # two apart (with the default, both would become NULL).
+    opts = dict(CSV_OPTIONS, nullValue=_NULL_MARKER, emptyValue="", mode="FAILFAST",
+                multiLine=str(multiline).lower(), enforceSchema="false")
     return spark.read.options(**opts).schema(schema).csv(path)
