@@ -14,6 +14,7 @@ import json
 import math
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,15 @@ from returnlens.plans.common import features, labelled, materialise
 from returnlens.session import work_dir
 
 SEED = 42
+# Independent model fits are submitted as concurrent Spark jobs; the
+# cluster's scheduler interleaves their (mostly small) stages.
+PARALLEL_FITS = 4
+
+
+def fit_all(jobs):
+    """Run zero-argument fitting callables concurrently; results in the given order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_FITS, len(jobs)))) as pool:
+        return list(pool.map(lambda job: job(), jobs))
 
 
 # ---------------------------------------------------------------- preparation
@@ -178,9 +188,9 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tree_report(spark: SparkSession, data_dir: str, specs) -> DataFrame:
     ts = training_set(spark, data_dir)
+    fitted = fit_all([lambda spec=spec: models.fit(spec, ts.train) for _, spec in specs])
     out = []
-    for preset, spec in specs:
-        model = models.fit(spec, ts.train)
+    for (preset, _), model in zip(specs, fitted):
         auc = metrics.curve_areas(models.predict(model, ts.test)).first()["roc_auc"]
         out += [(preset, f, v, auc) for f, v in models.importances(model, MODEL_FEATURES)]
     return spark.createDataFrame(out, "preset string, feature string, importance double, test_roc_auc double")
@@ -276,8 +286,8 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or work_dir(spark, "model_selection")
     ts = training_set(spark, data_dir)
     preds, fitted = [], {}
-    for pos, spec in enumerate(models.CANDIDATES):
-        model = models.fit(spec, ts.train)
+    trained = fit_all([lambda spec=spec: models.fit(spec, ts.train) for spec in models.CANDIDATES])
+    for pos, (spec, model) in enumerate(zip(models.CANDIDATES, trained)):
         fitted[spec.name] = (model, spec)
         preds.append(models.predict(model, ts.test).withColumns({"model": F.lit(spec.name), "position": F.lit(pos)}))
     union = preds[0]
@@ -338,13 +348,16 @@ CV_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 def cross_validate_frame(rows: DataFrame, spec: models.ModelSpec = models.LOGISTIC, k: int = 5) -> DataFrame:
     """(fold, metric, value, rows): refit on each fold's complement, score the held-out fold."""
     folds = materialise(prep.stratified_folds(rows, k, SEED), "folds")
-    preds = None
-    for f in range(k):
+
+    def one_fold(f: int) -> DataFrame:
         train = folds.where(F.col("fold") != f)
         held = folds.where(F.col("fold") == f)
         moments = prep.fit_moments(train, vector="features")
         model = models.fit(spec, prep.scale_vector(train, moments))
-        p = models.predict(model, prep.scale_vector(held, moments)).withColumn("fold", F.lit(f))
+        return models.predict(model, prep.scale_vector(held, moments)).withColumn("fold", F.lit(f))
+
+    preds = None
+    for p in fit_all([lambda f=f: one_fold(f) for f in range(k)]):
         preds = p if preds is None else preds.unionByName(p)
     per_fold = metrics.all_metrics(preds, ["fold"])
     sizes = preds.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"))
