@@ -66,3 +66,16 @@ def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder and return the re-read frame."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    CPU-heavy per-row work (JSON parsing, many rules) on a table stored as a
+    single small file would otherwise run as one task; large inputs already
+    come in many partitions and are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
