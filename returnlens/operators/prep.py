@@ -40,11 +40,22 @@ def category_vocabulary(features: DataFrame, columns: Sequence[str] = tuple(CATE
     return counts.select("column_name", "category", (F.row_number().over(w) - 1).cast("int").alias("code"), "rows")
 
 
-def apply_codes(features: DataFrame, vocab: Mapping[str, Mapping[str, int]]) -> DataFrame:
-    """Add ``<column>_encoded``; a category missing from the vocabulary gets NULL (an error when scored)."""
-    return features.withColumns({
-        enc: code_of(F.coalesce(F.col(cat), F.lit(MISSING_CATEGORY)), vocab.get(cat, {}))
-        for cat, enc in CATEGORICAL.items()})
+def apply_codes(features: DataFrame, vocab) -> DataFrame:
+    """Add ``<column>_encoded``; a category missing from the vocabulary gets NULL (an error when scored).
+
+    Codes are looked up with the raw column's NULL read as 'nan'; the raw
+    category columns keep their values.
+    """
+    keyed = features.withColumns({f"_cat_{cat}": F.coalesce(F.col(cat), F.lit(MISSING_CATEGORY)) for cat in CATEGORICAL})
+    if isinstance(vocab, DataFrame):
+        out = keyed
+        for cat, enc in CATEGORICAL.items():
+            lookup = vocab.where(F.col("column_name") == cat).select(
+                F.col("category").alias(f"_k_{cat}"), F.col("code").alias(enc))
+            out = out.join(lookup, F.col(f"_cat_{cat}") == F.col(f"_k_{cat}"), "left").drop(f"_k_{cat}")
+    else:
+        out = keyed.withColumns({enc: code_of(F.col(f"_cat_{cat}"), vocab.get(cat, {})) for cat, enc in CATEGORICAL.items()})
+    return out.drop(*[f"_cat_{cat}" for cat in CATEGORICAL])
 
 
 # ---------------------------------------------------------------- medians

@@ -161,13 +161,16 @@ def approx_distinct_counts(labelled: DataFrame, courier: DataFrame, rsd: float =
 
 
 def distinct_states(labelled: DataFrame, n_default: int = 5) -> DataFrame:
-    """Distinct raw states with the smallest sub-order key seen; the first five are the default filter."""
+    """Distinct raw states with the smallest sub-order key seen; the first five are the default filter.
+
+    The five earliest states come from a top-k (per-task top five, one
+    small merge) and are brought to the driver as at most five names.
+    """
     firsts = labelled.where(F.col("delivery_state").isNotNull()).groupBy("delivery_state") \
         .agg(F.min("sub_order_no").alias("first_key"))
-    # The window runs over the per-state result (one row per distinct state).
-    w = Window.orderBy("first_key", "delivery_state")
-    return firsts.withColumn("is_default", F.row_number().over(w) <= n_default) \
-        .orderBy("first_key", "delivery_state")
+    earliest = [r["delivery_state"] for r in firsts.orderBy("first_key", "delivery_state").limit(n_default).collect()]
+    flag = F.col("delivery_state").isin(*earliest) if earliest else F.lit(False)
+    return firsts.withColumn("is_default", flag).orderBy("first_key", "delivery_state")
 
 
 def product_rates(labelled: DataFrame) -> DataFrame:

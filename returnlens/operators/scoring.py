@@ -190,14 +190,34 @@ def linear_model_from_params(params: DataFrame) -> LinearModel:
     )
 
 
-def vocabularies_from_codes(codes: DataFrame) -> dict[str, dict[str, int]]:
-    """column_name -> {category: code} from a (column_name, category, code) table."""
+def vocabularies_from_codes(codes: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> dict[str, dict[str, int]] | DataFrame:
+    """column_name -> {category: code} from a (column_name, category, code) table.
+
+    A vocabulary larger than ``limit`` entries is returned as the table
+    itself; scoring then codes categories with a join instead of a literal map.
+    """
+    table = codes.select("column_name", "category", "code").distinct()
+    rows = table.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return table
     out: dict[str, dict[str, int]] = {}
-    for r in _bounded_collect(codes.select("column_name", "category", "code").distinct(), "category code table"):
+    for r in rows:
         out.setdefault(r["column_name"], {})[r["category"]] = int(r["code"])
     return out
 
 
+def with_codes(df: DataFrame, vocab) -> DataFrame:
+    """Add ``<category>_encoded`` columns from a literal vocabulary or, when large, by left joins."""
+    if isinstance(vocab, DataFrame):
+        out = df
+        for cat, enc in CATEGORICAL.items():
+            lookup = vocab.where(F.col("column_name") == cat).select(
+                F.col("category").alias(f"_k_{cat}"), F.col("code").alias(enc))
+            out = out.join(lookup, F.col(cat) == F.col(f"_k_{cat}"), "left").drop(f"_k_{cat}")
+        return out
+    return df.withColumns({enc: code_of(F.col(cat), vocab.get(cat, {})) for cat, enc in CATEGORICAL.items()})
+
+
 def code_of(value: Column, vocabulary: Mapping[str, int]) -> Column:
     """The category's code from a literal map; NULL when unseen."""
     if not vocabulary:
@@ -224,9 +244,8 @@ def score_columns(df: DataFrame, model: LinearModel, vocab: Mapping[str, Mapping
     plus rto_probability, rto_prediction, risk_level, confidence and error
     (NULL when valid; else the sorted errors joined by '; ').
     """
-    coded = df.select(*keep, *MODEL_FEATURES[:-2], *CATEGORICAL,
-                      *[code_of(F.col(cat), vocab.get(cat, {})).alias(enc) for cat, enc in CATEGORICAL.items()],
-                      *[e.alias(f"_e{i}") for i, e in enumerate(errors)])
+    coded = with_codes(df.select(*keep, *MODEL_FEATURES[:-2], *CATEGORICAL,
+                                 *[e.alias(f"_e{i}") for i, e in enumerate(errors)]), vocab)
     unseen = [F.when(F.col(cat).isNotNull() & F.col(enc).isNull(), F.lit(f"unseen:{cat}")) for cat, enc in CATEGORICAL.items()]
     parts = [F.when(F.col(f"_e{i}") != "", F.col(f"_e{i}")) for i in range(len(errors))] + unseen
     checked = coded.select(*keep, *MODEL_FEATURES, _errors_from(parts).alias("_err"))

@@ -250,9 +250,12 @@ def save_model(model, state: prep.FittedState, spec: models.ModelSpec, path: str
     """Model, vocabularies, medians, scaler moments and metadata, each as its own table."""
     spark = SparkSession.getActiveSession()
     model.write().overwrite().save(os.path.join(path, "model"))
-    vocab_rows = [(c, k, int(v)) for c, d in state.vocab.items() for k, v in d.items()]
-    spark.createDataFrame(vocab_rows, "column_name string, category string, code int").write.mode("overwrite").parquet(
-        os.path.join(path, "vocabulary"))
+    if isinstance(state.vocab, DataFrame):
+        vocab_table = state.vocab.select("column_name", "category", "code")
+    else:
+        vocab_rows = [(c, k, int(v)) for c, d in state.vocab.items() for k, v in d.items()]
+        vocab_table = spark.createDataFrame(vocab_rows, "column_name string, category string, code int")
+    vocab_table.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
     med_rows = [(f, state.medians.get(f)) for f in MODEL_FEATURES]
     spark.createDataFrame(med_rows, "feature string, median double").write.mode("overwrite").parquet(
         os.path.join(path, "medians"))

@@ -146,3 +146,16 @@ def test_stream_scoring_equals_batch(spark, tmp_path):
     streamed = sorted(map(tuple, spark.read.parquet(sink).collect()), key=repr)
     batch = sorted(map(tuple, scoring.batch_score(df, model, vocab).collect()), key=repr)
     assert streamed == batch
+
+
+def test_large_vocabularies_are_joined(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    requests = spark.read.parquet(os.path.join(folder, "score_requests.parquet"))
+    model = scoring.linear_model_from_params(spark.read.parquet(os.path.join(folder, "model_params.parquet")))
+    codes = spark.read.parquet(os.path.join(folder, "category_codes.parquet"))
+    as_map = scoring.vocabularies_from_codes(codes)
+    as_table = scoring.vocabularies_from_codes(codes, limit=1)
+    assert isinstance(as_map, dict) and not isinstance(as_table, dict)
+    a = sorted(map(tuple, scoring.batch_score(requests, model, as_map).collect()), key=repr)
+    b = sorted(map(tuple, scoring.batch_score(requests, model, as_table).collect()), key=repr)
+    assert a == b
