@@ -383,8 +383,20 @@ def summarise_folds(per_fold: DataFrame, with_values: bool = True) -> DataFrame:
     return per_fold.groupBy("metric").agg(*aggs)
 
 
-def validate_chosen_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise_folds(cross_validate(spark, data_dir))
+def chosen_spec(spark: SparkSession, model_dir: str) -> models.ModelSpec:
+    """The model type and settings recorded with a saved model."""
+    meta = json.loads(spark.read.json(os.path.join(model_dir, "metadata")).first()["metadata"])
+    for spec in models.CANDIDATES:
+        if spec.name == meta["name"]:
+            return spec
+    params = {k: v for k, v in meta["params"].items() if k != "class_weight"}
+    return models.ModelSpec(meta["name"], meta["kind"], params, meta["params"].get("class_weight", "none"))
+
+
+def validate_chosen_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Five-fold cross-validation of the chosen model's settings (logistic unless a saved model is given)."""
+    spec = chosen_spec(spark, model_dir) if model_dir else models.LOGISTIC
+    return summarise_folds(cross_validate_frame(prepare(spark, data_dir).rows, spec))
 
 
 # ---------------------------------------------------------------- stand-in scores

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from returnlens.operators import models, prep, ranking
 from returnlens.operators.features import feature_table
 from returnlens.operators.labelling import labelled_orders
-from returnlens.plans.modeling import load_model, save_model
+from returnlens.plans.modeling import chosen_spec, load_model, save_model
 from returnlens.sources.tables import orders_and_outcomes
 
 
@@ -47,3 +47,4 @@ def test_saved_model_scores_the_same(spark, tmp_path):
     b = models.predict(loaded, df).orderBy("sub_order_no").select("score").collect()
     assert max(abs(x[0] - y[0]) for x, y in zip(a, b)) <= 1e-12
     assert state2.vocab == state.vocab and state2.medians["month"] == 6.0 and meta["kind"] == "logistic"
+    assert chosen_spec(spark, path) == models.LOGISTIC
