@@ -30,15 +30,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read a headed CSV with a declared schema; a value that does not fit its type fails the job.
 
-    ``multiline`` allows quoted values with line breaks (each file is then
-    read by one task).
+    ``multiline`` (the default) keeps quoted values with line breaks whole;
+    each file is then read by one task, which suits exports written as many
+    part files.  Pass False to split single large files that hold no line
+    breaks inside values.
     """
     # The parser hands an unquoted empty field over as ``nullValue`` and a
     # quoted empty one as ``emptyValue``; a sentinel null marker keeps the
-    # two apart (with the default, both would become NULL).
+    # two apart (with the default, both would become NULL).  Only a field
+    # consisting of the single character U+0000 would read as NULL.
     opts = dict(CSV_OPTIONS, nullValue=_NULL_MARKER, emptyValue="", mode="FAILFAST",
                 multiLine=str(multiline).lower(), enforceSchema="false")
     return spark.read.options(**opts).schema(schema).csv(path)

@@ -5,6 +5,8 @@ import os
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from returnlens.operators import metrics, models, prep, scoring
@@ -159,3 +161,14 @@ def test_large_vocabularies_are_joined(spark, data_root):
     a = sorted(map(tuple, scoring.batch_score(requests, model, as_map).collect()), key=repr)
     b = sorted(map(tuple, scoring.batch_score(requests, model, as_table).collect()), key=repr)
     assert a == b
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"),
+                                             max_size=12)), min_size=1, max_size=8))
+def test_csv_round_trip_of_any_text(spark, tmp_path_factory, values):
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "s string, i int")
+    path = str(tmp_path_factory.mktemp("anycsv") / "out")
+    csv_io.write_csv(df, path)
+    back = sorted(map(tuple, csv_io.read_csv(spark, path, df.schema).collect()), key=lambda r: r[1])
+    assert back == [(v, i) for i, v in enumerate(values)]
