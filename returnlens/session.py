@@ -75,7 +75,11 @@ def spread(df):
     single small file would otherwise run as one task; large inputs already
     come in many partitions and are returned unchanged.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep their layout
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
