@@ -99,7 +99,7 @@ def assign_by_rank(df: DataFrame, label: str, seed: int,
         "_hi": _side_of(F.col("_bs") + F.col("_bc") - 1, F.col("_cuts")),
     }).select(label, "_b", "_bs", "_lo", "_hi", "_cuts")
 
-    rows = ordered.join(buckets, on=[label, "_b"], how="inner")  # null-safe not needed: labels are non-NULL
+    rows = ordered.join(buckets, on=[label, "_b"], how="inner")
     whole = rows.where(F.col("_lo") == F.col("_hi")).withColumn(side_col, F.col("_lo"))
     wr = Window.partitionBy(label, "_b").orderBy("_u", "_h2")
     edge = rows.where(F.col("_lo") != F.col("_hi")) \
