@@ -303,8 +303,9 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     save_model(model, ts.prepared.state, spec, os.path.join(out_dir, "chosen_model"))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     records = []
+    rounded = {b["model"]: b for b in board.collect()}  # one row per candidate model
     for r in per_model.collect():
-        b = board.where(F.col("model") == r["model"]).first()
+        b = rounded[r["model"]]
         records.append({"run_id": uuid.uuid4().hex, "model": r["model"], "params": fitted[r["model"]][1].param_text(),
                         **{m: b[m] for m in metrics.METRICS},
                         "confusion": [[r["tn"], r["fp"]], [r["fn"], r["tp"]]], "logged_at": now})
