@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,18 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder below the checkpoint root for one job's tables."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "returnlens-work", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return the re-read frame."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The name of a new folder below the checkpoint root for one job's tables; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/returnlens-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def spread(df):
