@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from returnlens.llm.words import chunks, find_words, with_columns
+from returnlens.llm.words import bounds, chunks, find_words, list_column, with_columns
+from returnlens.session import checkpoint_root
 
 MOST_TOXIC, MOST_UNLABELLED = 10_000, 20_000
 SIGNIFICANT = 4.0
@@ -43,20 +44,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Classifier:
-    """Train on the distinct word hashes of each example, full batch, with Adam."""
-    none = Classifier(np.zeros(0, dtype=np.uint64), np.zeros(0), float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999)))))
-    if not toxic or not unlabelled:
-        return none
-    words, column = np.unique(np.concatenate([*toxic, *unlabelled]), return_inverse=True)
+def fit(words: np.ndarray, toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Classifier:
+    """Train on the places in ``words`` that each example holds, full batch, with Adam."""
+    if not len(words) or not toxic or not unlabelled:
+        prior = min(max(prior, 1e-3), 0.999)
+        return Classifier(np.zeros(0, dtype=np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
+    column = np.concatenate([*toxic, *unlabelled])
     row = np.repeat(np.arange(len(toxic) + len(unlabelled)), [len(x) for x in (*toxic, *unlabelled)])
-    positive = row < len(toxic)
-    among = np.bincount(column[positive], minlength=len(words))
-    share = (np.bincount(column[~positive], minlength=len(words)) + 0.5) / (len(unlabelled) + 1)
-    use = (among - len(toxic) * share) / np.sqrt(len(toxic) * share + 1) >= SIGNIFICANT
-    if not use.any():
-        return none
-    row, column, words = row[use[column]], (np.cumsum(use) - 1)[column[use[column]]], words[use]
     is_toxic = np.arange(len(toxic) + len(unlabelled)) < len(toxic)
     weights = np.append(np.zeros(len(words)), -2.0)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
@@ -78,12 +72,25 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = []
         for chunk in chunks(batch.column("text")):
-            words = find_words(chunk)
-            cuts = np.searchsorted(words.row, np.arange(chunk.last - chunk.first + 1))
-            sets += [np.unique(words.hashes[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, type=pa.binary())], names=["toxic", "words"])
+            words, rows = find_words(chunk), chunk.last - chunk.first
+            cuts = bounds(words.row, rows)
+            sets = [np.unique(words.hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            starts = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(chunk.first, rows), list_column(
+                np.concatenate(sets).view(np.int64), starts)], names=["toxic", "words"])
+
+
+def _places(telling: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = []
+            for words in batch.column("words"):
+                own = words.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                held.append(np.flatnonzero(np.isin(telling, own, assume_unique=True)).astype("<i4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(held, type=pa.binary())], names=["toxic", "places"])
+
+    return places
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
@@ -93,6 +100,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
     The prior is the toxic share of labels on such documents.  Without toxic
     examples every text gets the prior as its score.
     """
+    checkpoint_root(docs.sparkSession)
     labels = labels.where(~held_out()).select("doc_id", F.col("toxic") == 1).toDF("doc_id", "toxic")
     prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     draw = F.pmod(F.xxhash64("doc_id", F.lit(_SEED)), F.lit(1 << 40)) / float(1 << 40)
@@ -101,11 +109,18 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
     chosen = docs.where(~held_out()).select("doc_id", "text").join(
         F.broadcast(toxic.withColumn("toxic", F.lit(True))), "doc_id", "left").where(F.col("toxic") | (draw < share))
     sets = chosen.select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text").mapInArrow(
-        _word_sets, "toxic boolean, words binary")
-    groups: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for row in sets.toLocalIterator():
-        groups[row.toxic].append(np.frombuffer(row.words, dtype=np.uint64))
-    return fit(groups[True], groups[False], prior)
+        _word_sets, "toxic boolean, words array<long>").checkpoint()
+    count = {row.toxic: row["count"] for row in sets.groupBy("toxic").count().collect()}
+    n_toxic, n_other = count.get(True, 0), count.get(False, 0)
+    words = sets.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("toxic").alias("held"), ((F.count_if(~F.col("toxic")) + 0.5) / (n_other + 1)).alias("share"))
+    expected = F.col("share") * n_toxic
+    telling = words.where((F.col("held") - expected) / F.sqrt(expected + 1) >= SIGNIFICANT).select("word").collect()
+    telling = np.sort(np.array([row.word for row in telling], dtype=np.int64).view(np.uint64))
+    examples: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    for row in sets.mapInArrow(_places(telling), "toxic boolean, places binary").collect():
+        examples[row.toxic].append(np.frombuffer(row.places, dtype="<i4"))
+    return fit(telling, examples[True], examples[False], prior)
 
 
 def _score(model: Classifier) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
