@@ -33,7 +33,7 @@ def bucket_keys(units: np.ndarray) -> np.ndarray:
     rng = np.random.default_rng(_SEED)
     directions = rng.standard_normal((units.shape[1], TABLES * DIRECTIONS))
     cells = np.floor((units @ directions) / WIDTH + rng.random(TABLES * DIRECTIONS)).astype(np.int64).view(np.uint64)
-    keys = np.tile(np.arange(TABLES, dtype=np.uint64), (len(units), 1))
+    keys = np.tile(mix(np.arange(1, TABLES + 1, dtype=np.uint64)), (len(units), 1))
     for k in range(DIRECTIONS):
         keys = mix(keys + np.uint64(0x9E3779B97F4A7C15) + cells[:, k::DIRECTIONS])
     return keys
