@@ -128,4 +128,4 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words and tokens of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).drop("text")
