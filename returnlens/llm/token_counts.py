@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from returnlens.llm.words import chunks, with_columns
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-_SPACE = r"[\x20\x09-\x0D]+"
 
 
 class PieceCounter:
@@ -97,7 +96,7 @@ def _count(file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             n_words, n_tokens = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
             texts = pc.fill_null(batch.column("text"), "")
             for chunk in chunks(texts):
-                split = pc.split_pattern_regex(texts.slice(chunk.first, chunk.last - chunk.first), _SPACE)
+                split = pc.ascii_split_whitespace(texts.slice(chunk.first, chunk.last - chunk.first))
                 coded = split.flatten().dictionary_encode()
                 distinct = coded.dictionary.cast(pa.large_binary())
                 _, where, data = distinct.buffers()

@@ -24,15 +24,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.llm.byte_files import read_byte_files, write_byte_files
+from returnlens.llm.words import chunks
 from returnlens.session import work_dir
 
 BLOCK_IDS = 1 << 16
 FILE_TEXT_BYTES = 64 << 20
-CACHED_WORDS = 400_000
+ENCODED_BYTES = 8 << 20
+CACHED_WORDS = 1_000_000
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 _MAGIC = b"IDPLANES"
-_SPACE = r"[\x20\x09-\x0D]+"
+_BEFORE_SIGN = r"([\p{L}\p{N}])([.,!?#$%&*])"
 
 
 def transpose(ids: np.ndarray, bits: bool = False) -> np.ndarray:
@@ -51,8 +53,9 @@ def restore(planes: np.ndarray, count: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts by their distinct words between white space.
 
-    Holds for tokenizers that drop white space and never join what it parts.
-    Known words are kept up to a bound, then looked up anew.
+    Holds for tokenizers that drop white space and never join what it parts,
+    nor a letter or digit with a sign behind it; such signs count as words of
+    their own.  Known words are kept up to a bound, then looked up anew.
     """
 
     def __init__(self, file: str, end_id: int):
@@ -64,7 +67,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by the end id, and how many each text has."""
-        split = pc.split_pattern_regex(pc.fill_null(texts, ""), _SPACE)
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), _BEFORE_SIGN, r"\1 \2")
+        split = pc.ascii_split_whitespace(apart)
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
@@ -141,8 +145,8 @@ def _encode(file: str, end_id: int, bits: bool) -> Callable[[Iterator[pa.RecordB
                 yield pa.RecordBatch.from_arrays([pa.array([piece], type=pa.binary())], names=["piece"])
 
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
+            for chunk in chunks(batch.column("text"), ENCODED_BYTES):
+                part = batch.slice(chunk.first, chunk.last - chunk.first)
                 ids, lengths = encoder.encode(part.column("text"))
                 writer.documents.append(part.column("doc_id"))
                 writer.lengths.append(lengths)
