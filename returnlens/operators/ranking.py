@@ -31,8 +31,10 @@ _MAX_BITS = 20
 def with_seeded_order(df: DataFrame, seed: int, cols: Sequence[str] | None = None) -> DataFrame:
     """Add ``_u`` and ``_h2``: a seeded, partition-independent total order of the rows."""
     cols = list(cols or df.columns)
-    h1 = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
-    h2 = F.xxhash64(F.lit(int(seed) + 0x9E3779B9), *[F.col(c) for c in cols])
+    # The hash skips NULLs, so a flag says which columns hold one.
+    parts = [x for c in cols for x in (F.col(c), F.col(c).isNull())]
+    h1 = F.xxhash64(F.lit(int(seed)), *parts)
+    h2 = F.xxhash64(F.lit(int(seed) + 0x9E3779B9), *parts)
     return df.withColumn("_u", h1.bitwiseXOR(F.lit(_SIGN))).withColumn("_h2", h2)
 
 

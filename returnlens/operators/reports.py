@@ -118,7 +118,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     result is then unpivoted to one row per column.
     """
     cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count")) for i, c in enumerate(cols)])
     long = agg.select(F.inline(pairs), "_rows")
     return long.where(F.col("null_count") > 0).select(

@@ -64,6 +64,7 @@ SCORE_COLUMNS = ["rto_probability", "rto_prediction", "risk_level", "confidence"
 RISK_LOW, RISK_HIGH = 0.3, 0.6
 DECISION_THRESHOLD = 0.5
 MAX_LOOKUP_ROWS = 100_000
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _rule(cond: Column, text: str) -> Column:
@@ -71,9 +72,15 @@ def _rule(cond: Column, text: str) -> Column:
 
 
 def parse_request_body(df: DataFrame, body: str = "body") -> DataFrame:
-    """Parse each body once; add ``_req`` (VARIANT, NULL when malformed) and ``_malformed``."""
-    v = F.try_parse_json(F.col(body))
-    out = df.withColumn("_req", v)
+    """Parse each body once; add ``_req`` (VARIANT, NULL when malformed) and ``_malformed``.
+
+    The parser stops after the first JSON value.  Inside an outer object,
+    anything but exactly one value in the body breaks that object or adds keys.
+    """
+    outer = F.try_parse_json(F.concat(F.lit('{"request":'), F.col(body), F.lit(',"end":1}')))
+    alone = F.size(F.try_variant_get(F.col("_outer"), "$", "map<string,variant>")) == 2
+    out = df.withColumn("_outer", outer).withColumn(
+        "_req", F.when(alone, F.try_variant_get(F.col("_outer"), "$.request", "variant"))).drop("_outer")
     is_obj = F.coalesce(F.schema_of_variant(F.col("_req")).startswith("OBJECT"), F.lit(False))
     return out.withColumn("_malformed", ~is_obj)
 
@@ -100,6 +107,9 @@ def request_fields(df: DataFrame) -> DataFrame:
         b_cols += [F.schema_of_variant(r).alias(f"_t_{n}"),
                    (r.isNull() | F.is_variant_null(r)).alias(f"_m_{n}"),
                    F.try_variant_get(r, "$", "string" if kind == "string" else "double").alias(f"_x_{n}")]
+        if kind != "string":
+            is_text = F.schema_of_variant(r) == "STRING"
+            b_cols.append(F.when(is_text, F.try_variant_get(r, "$", "string").rlike(_NUMBER_TEXT)).alias(f"_n_{n}"))
     b = a.select(*keep, *b_cols)
     c_cols = []
     for n, kind, _, _ in REQUEST_FIELDS:
@@ -107,9 +117,9 @@ def request_fields(df: DataFrame) -> DataFrame:
         if kind == "string":
             ok = t == "STRING"
         else:
-            ok = t.isin(*_NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL") | ((t == "STRING") & x.isNotNull())
+            ok = t.isin(*_NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL") | ((t == "STRING") & F.col(f"_n_{n}"))
             if kind == "int":
-                ok = ok & (x == F.floor(x))
+                ok = ok & (x % 1 == 0)
         c_cols += [F.when(ok, x).alias(n), F.col(f"_m_{n}")]
     c = b.select(*keep, *c_cols)
     e_cols = []
@@ -153,38 +163,33 @@ class LinearModel:
     """A fitted, standardised logistic model: score = b + sum coef * (x - center) / scale."""
 
     features: tuple[str, ...]
-    centers: tuple[float, ...]
-    scales: tuple[float, ...]
-    coefficients: tuple[float, ...]
+    centers: tuple[float | None, ...]
+    scales: tuple[float | None, ...]
+    coefficients: tuple[float | None, ...]
     intercept: float
 
     def logit(self, values: Mapping[str, Column]) -> Column:
         z = F.lit(float(self.intercept))
         for f, c, s, w in zip(self.features, self.centers, self.scales, self.coefficients):
-            z = z + F.lit(float(w)) * (values[f].cast("double") - F.lit(float(c))) / F.lit(float(s))
+            scaled = F.try_divide(values[f].cast("double") - F.lit(c).cast("double"), F.lit(s).cast("double"))
+            z = z + F.lit(w).cast("double") * scaled
         return z
 
 
-def _bounded_collect(df: DataFrame, what: str, limit: int = MAX_LOOKUP_ROWS):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a model lookup table")
-    return rows
-
-
 def linear_model_from_params(params: DataFrame) -> LinearModel:
     """Read a (feature, position, center, scale, coefficient) table; 'intercept' has no position.
 
-    As for a standard scaler fitted on a constant column, a missing or zero
-    scale divides by 1, and a missing center subtracts 0.
+    Only the rows of the model's features are read.  With a missing center or
+    coefficient, or a missing or zero scale, no score can be computed: the
+    probability is NULL.
     """
-    rows = _bounded_collect(params, "model parameter table")
+    rows = params.where(F.col("feature").isin(*MODEL_FEATURES, "intercept")).distinct().collect()
     feats = sorted((r for r in rows if r["feature"] != "intercept"), key=lambda r: r["position"])
     intercept = [r["coefficient"] for r in rows if r["feature"] == "intercept"]
     return LinearModel(
         features=tuple(r["feature"] for r in feats),
-        centers=tuple(r["center"] if r["center"] is not None else 0.0 for r in feats),
-        scales=tuple(r["scale"] if r["scale"] not in (None, 0.0) else 1.0 for r in feats),
+        centers=tuple(r["center"] for r in feats),
+        scales=tuple(r["scale"] for r in feats),
         coefficients=tuple(r["coefficient"] for r in feats),
         intercept=intercept[0] if intercept else 0.0,
     )

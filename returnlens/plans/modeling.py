@@ -301,7 +301,7 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     winner = board.where("chosen").first()["model"]
     model, spec = fitted[winner]
     save_model(model, ts.prepared.state, spec, os.path.join(out_dir, "chosen_model"))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     records = []
     rounded = {b["model"]: b for b in board.collect()}  # one row per candidate model
     for r in per_model.collect():

@@ -44,10 +44,10 @@ def _value(name: str, kind: str) -> str:
 _LOGIT = " + ".join(
     ["(SELECT coefficient FROM model_params WHERE feature = 'intercept')"]
     + [f"(SELECT coefficient FROM model_params WHERE feature = '{n}') * ({n} - "
-       f"(SELECT coalesce(center, 0) FROM model_params WHERE feature = '{n}')) / (SELECT coalesce(nullif(scale, 0), 1) FROM model_params WHERE feature = '{n}')"
+       f"(SELECT center FROM model_params WHERE feature = '{n}')) / (SELECT nullif(scale, 0) FROM model_params WHERE feature = '{n}')"
        for n in [f[0] for f in REQUEST_FIELDS if f[1] != "string"]]
     + [f"(SELECT coefficient FROM model_params WHERE feature = '{n}_encoded') * ({n}_encoded - "
-       f"(SELECT coalesce(center, 0) FROM model_params WHERE feature = '{n}_encoded')) / (SELECT coalesce(nullif(scale, 0), 1) FROM model_params WHERE feature = '{n}_encoded')"
+       f"(SELECT center FROM model_params WHERE feature = '{n}_encoded')) / (SELECT nullif(scale, 0) FROM model_params WHERE feature = '{n}_encoded')"
        for n in ("price_category", "state_clean")]
 )
 
@@ -84,11 +84,11 @@ SELECT request_id, received_at, p AS rto_probability,
 FROM scored"""
 
 SCORE_ORDERS_SQL = "WITH" + SCORED + """
-SELECT request_id, p AS rto_probability, CAST(CASE WHEN p > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS rto_prediction
+SELECT request_id, p AS rto_probability, CAST(CASE WHEN p > 0.5 THEN 1 WHEN p <= 0.5 THEN 0 END AS INTEGER) AS rto_prediction
 FROM scored WHERE len(errs) = 0"""
 
 RISK_BANDS_SQL = "WITH" + SCORED + """
 SELECT request_id, p AS rto_probability,
-       CASE WHEN p < 0.3 THEN 'Low' WHEN p < 0.6 THEN 'Medium' ELSE 'High' END AS risk_level,
-       abs(p - 0.5) * 2.0 AS confidence, CAST(CASE WHEN p > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS rto_prediction
+       CASE WHEN p < 0.3 THEN 'Low' WHEN p < 0.6 THEN 'Medium' WHEN p >= 0.6 THEN 'High' END AS risk_level,
+       abs(p - 0.5) * 2.0 AS confidence, CAST(CASE WHEN p > 0.5 THEN 1 WHEN p <= 0.5 THEN 0 END AS INTEGER) AS rto_prediction
 FROM scored WHERE len(errs) = 0"""

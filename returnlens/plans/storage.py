@@ -23,11 +23,11 @@ def ingest_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.header_report(spark, table(spark, data_dir, "linehaul_segments"))
+    return catalog.header_report(spark, spark.read.parquet(table_path(data_dir, "linehaul_segments")))
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.table_info(table(spark, data_dir, "courier_shipments"))
+    return catalog.table_info(spark.read.parquet(table_path(data_dir, "courier_shipments")))
 
 
 # Default query of the sql_query job: line counts of the four raw exports.

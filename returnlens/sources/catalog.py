@@ -53,14 +53,23 @@ def append_table(df: DataFrame, path: str, mode: str = "append") -> int:
 
 
 def read_source(spark: SparkSession, source: str, table_name: str) -> DataFrame:
-    """A raw export as a DataFrame with its declared schema (Parquet, or a headed CSV)."""
+    """A raw export (Parquet, or a headed CSV) with normalised column names and its declared types.
+
+    The source's own columns are read.  A declared column that it lacks is
+    NULL, other columns stay as they are, and a value that doesn't fit its
+    declared type fails the job.  Without a declared schema, the types are the
+    file's own; those of a CSV are inferred.
+    """
     schema = SCHEMAS.get(table_name)
     if source.rstrip("/").endswith(".csv"):
-        if schema is None:
-            raise ValueError(f"no declared schema for {table_name!r}")
-        return csv_io.read_csv(spark, source, schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(source)
+        raw = csv_io.read_headed_csv(spark, source, infer=schema is None)
+    else:
+        raw = spark.read.parquet(source)
+    df = normalize_headers(raw)
+    if schema is None:
+        return df
+    declared = [(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    return df.select(*declared, *[F.col(f"`{c}`") for c in df.columns if c not in schema.names])
 
 
 def ingest(spark: SparkSession, manifest: Iterable[tuple[str, str]], warehouse: str) -> DataFrame:
@@ -75,7 +84,7 @@ def ingest(spark: SparkSession, manifest: Iterable[tuple[str, str]], warehouse:
             log.warning("source %s for table %s does not exist; skipped", source, table_name)
             report.append((table_name, "missing", 0, None))
             continue
-        df = normalize_headers(read_source(spark, source, table_name))
+        df = read_source(spark, source, table_name)
         loaded = df.count()
         total = append_table(df, f"{warehouse.rstrip('/')}/{table_name}")
         report.append((table_name, "loaded", loaded, total))

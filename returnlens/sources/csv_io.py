@@ -45,3 +45,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     opts = dict(CSV_OPTIONS, nullValue=_NULL_MARKER, emptyValue="", mode="FAILFAST",
                 multiLine=str(multiline).lower(), enforceSchema="false")
     return spark.read.options(**opts).schema(schema).csv(path)
+
+
+def read_headed_csv(spark: SparkSession, path: str, infer: bool) -> DataFrame:
+    """Read a CSV by its own header: all columns as text, or with inferred types.
+
+    Spark renames columns that differ in case only; the names are put back as
+    the header has them.
+    """
+    opts = dict(CSV_OPTIONS, nullValue=_NULL_MARKER, emptyValue="", mode="FAILFAST", multiLine="true")
+    header = spark.read.options(**dict(opts, header="false")).csv(path).first()
+    data = spark.read.options(**opts, inferSchema=str(infer).lower()).csv(path)
+    return data.toDF(*header) if header else data
