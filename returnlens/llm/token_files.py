@@ -29,8 +29,8 @@ from returnlens.session import work_dir
 
 BLOCK_IDS = 1 << 16
 FILE_TEXT_BYTES = 64 << 20
-ENCODED_BYTES = 8 << 20
-CACHED_WORDS = 1_000_000
+ENCODED_BYTES = 4 << 20
+CACHED_WORDS = 400_000
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 _MAGIC = b"IDPLANES"

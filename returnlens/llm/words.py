@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -81,7 +81,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte ranges, without regard to the case of A-Z; equal bytes have equal hashes."""
-    up, down = _powers(1 << max(CHUNK_BYTES, len(data) - 1).bit_length())
+    up, down = _powers(1 << max(CHUNK_BYTES - 1, len(data) - 1).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start])
