@@ -5,8 +5,9 @@ holds it.  A BagMinHash signature takes, for each of its slots, the first
 point of Poisson processes that belong to a shingle and a range of weights;
 two signatures agree in a slot with the probability of the documents' weighted
 Jaccard similarity.  Documents that agree in a band of slots meet in a bucket,
-where whole signatures choose each one's most similar partners, and the exact
-overlap of the two shingle multisets decides.
+where the exact overlap of two shingle multisets decides.  First each document
+is compared with its most similar partners there, which joins most of a group;
+then with all others whose signatures allow a link and that it isn't joined to.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BUCKET_ROWS = 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE = 48
+_SLOTS = BANDS * BAND_SLOTS
+_LEAST_AGREEING = _SLOTS * SIMILARITY - 3.5 * (_SLOTS * SIMILARITY * (1 - SIMILARITY)) ** 0.5
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD], dtype=np.uint64)
 
@@ -142,26 +145,136 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["node", "parts"])
 
 
+def _signatures(members: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(b"".join(members.values.field("sketch").to_pylist()), np.uint8).reshape(-1, _SLOTS)
+
+
+def _centrality(sketch: np.ndarray) -> np.ndarray:
+    """How many slots each signature shares with all of them on average."""
+    shared = sum(np.bincount(slot, minlength=256)[slot] for slot in sketch.T)
+    return shared / len(sketch)
+
+
+def _central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most central document of each block."""
+    for batch in batches:
+        best = []
+        for members in batch.column("members"):
+            centrality = _centrality(_signatures(members))
+            place = int(np.argmax(centrality))
+            best.append({"centrality": float(centrality[place]), **members[place].as_py()})
+        names = ("centrality", "node", "sketch")
+        types = (pa.float64(), pa.int64(), pa.binary())
+        columns = [pa.array([row[name] for row in best], type=kind) for name, kind in zip(names, types)]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("blocks"), *columns], names=["key", "blocks", *names])
+
+
 def _most_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each document in a bucket the few others whose signatures agree most, as pairs (u > v)."""
-    slots = BANDS * BAND_SLOTS
-    least = slots * SIMILARITY - 3.5 * (slots * SIMILARITY * (1 - SIMILARITY)) ** 0.5
+    """Pairs (u > v) of each document in a block with the few most similar ones and the most central one."""
     for batch in batches:
         pairs = []
         for members in batch.column("members"):
-            nodes = members.values.field("node").to_numpy(zero_copy_only=False)
-            sketch = np.frombuffer(b"".join(members.values.field("sketch").to_pylist()), np.uint8).reshape(-1, slots)
+            nodes, sketch = members.values.field("node").to_numpy(zero_copy_only=False), _signatures(members)
+            central = np.argmax(_centrality(sketch))
             for a in range(0, len(nodes), 256):
                 agree = (sketch[a:a + 256, None, :] == sketch[None, :, :]).sum(axis=2)
                 agree[np.arange(len(agree)), np.arange(a, a + len(agree))] = -1
                 best = np.argsort(-agree, axis=1, kind="stable")[:, :PARTNERS]
+                best = np.column_stack([best, np.full(len(best), central)])
                 own = np.arange(len(agree))[:, None]
-                mine, other = np.nonzero(agree[own, best] >= least)
+                mine, other = np.nonzero(agree[own, best] >= _LEAST_AGREEING)
                 pairs.append(np.stack([nodes[a + mine], nodes[best[mine, other]]]))
         both = np.concatenate([*pairs, np.zeros((2, 0), dtype=np.int64)], axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(both.max(axis=0)), pa.array(both.min(axis=0))], names=["u", "v"])
 
 
+def _similar(own: np.ndarray, others: pa.ListArray) -> np.ndarray:
+    """Which of the other shingle sets are similar enough to this one."""
+    size = others.value_lengths().to_numpy(zero_copy_only=False)
+    common = np.isin(others.flatten().to_numpy(zero_copy_only=False), own)
+    common = np.bincount(np.repeat(np.arange(len(size)), size), common, minlength=len(size))
+    return common >= SIMILARITY * (len(own) + size - common)
+
+
+def _links_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (u, v) that join groups within a block of a bucket or between two blocks.
+
+    Every pair in different groups is compared.  Groups that a link joins count
+    as one from then on, so there are fewer links than texts.
+    """
+    for batch in batches:
+        links = []
+        for low, high, members in zip(*(batch.column(n) for n in ("low", "high", "members"))):
+            node, group, block = (members.values.field(n).to_numpy(zero_copy_only=False).copy() for n in ("node", "group", "block"))
+            sketch, parts = _signatures(members), members.values.field("parts")
+            for a in range(len(node) - 1):
+                apart = group[a + 1:] != group[a]
+                if low.as_py() != high.as_py():
+                    apart &= block[a + 1:] != block[a]
+                others = a + 1 + np.flatnonzero(apart)
+                others = others[(sketch[others] == sketch[a]).sum(axis=1) >= _LEAST_AGREEING]
+                if len(others):
+                    others = others[_similar(parts[a].values.to_numpy(zero_copy_only=False), parts.take(pa.array(others)))]
+                    joined, first = np.unique(group[others], return_index=True)
+                    links += [(node[a], node[other]) for other in others[first]]
+                    group[np.isin(group, joined)] = group[a]
+        u, v = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+
+
+def _first_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (u, v) that join most of each group, a few for each text and bucket.
+
+    Large buckets are dealt into blocks of about BUCKET_ROWS texts, anew in
+    each band.  All blocks of a bucket also hold its most central text, as
+    edited copies are often closer to their origin than to each other.
+    """
+    entries = texts.select("node", F.explode("bands").alias("key"))
+    crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
+        "key", F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks"))
+    entries = entries.join(crowded, "key").withColumn("block", F.pmod(F.xxhash64("node", "key"), F.col("blocks")))
+    entries = entries.join(texts.select("node", "sketch"), "node")
+    members = F.collect_set(F.struct("node", "sketch")).alias("members")
+    central = entries.where("blocks > 1").groupBy("key", "blocks", "block").agg(members).mapInArrow(
+        _central, "key long, blocks long, centrality double, node long, sketch binary")
+    central = central.groupBy("key", "blocks").agg(F.max(F.struct("centrality", "node", "sketch")).alias("most")).select(
+        "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "most.node", "most.sketch")
+    blocks = entries.select(central.columns).unionByName(central).groupBy("key", "block").agg(members).where("size(members) > 1")
+    return blocks.select("members").mapInArrow(_most_similar, "u long, v long").where("u != v").distinct()
+
+
+def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs whose shingle multisets are similar enough."""
+    parts = _parts(docs, pairs.select(F.explode(F.array("u", "v")).alias("doc_id")))
+    common = F.size(F.array_intersect("a.parts", "b.parts"))
+    links = pairs.join(parts.alias("a"), F.col("u") == F.col("a.node")).join(parts.alias("b"), F.col("v") == F.col("b.node"))
+    return links.where(common >= SIMILARITY * (F.size("a.parts") + F.size("b.parts") - common)).select("u", "v")
+
+
+def _parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    return docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_shingle_sets, "node long, parts array<int>")
+
+
+def _remaining_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (u, v) between texts that share a bucket and aren't in one group yet.
+
+    Buckets within one group need no search.  Of others, every pair of blocks
+    of about BUCKET_ROWS texts is compared by itself.
+    """
+    placed = texts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    entries = placed.select("node", "group", F.explode("bands").alias("key"))
+    mixed = entries.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"),
+                                       F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks")).where("least < most")
+    entries = entries.join(mixed, "key").select(
+        "key", "node", "group", "blocks", F.pmod(F.xxhash64("node", "key"), F.col("blocks")).alias("block")).checkpoint()
+    parts = _parts(docs, entries.select(F.col("node").alias("doc_id"))).distinct()
+    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    blocks = entries.join(texts.select("node", "sketch").join(parts, "node"), "node").groupBy(
+        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    members = blocks.agg(F.collect_list(F.struct("node", "group", "block", "sketch", "parts")).alias("members"))
+    return members.select("low", "high", "members").mapInArrow(_links_between_groups, "u long, v long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id, kept) for each row of docs (doc_id long, text).
 
@@ -172,25 +285,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     group.  A row without doc_id joins the group of its exact copies, or has
     none (NULL) and is kept.
 
-    Buckets of more than about 1,024 different texts are dealt into blocks of
-    that size; each band deals anew, so that copies meet many others.
+    The first comparisons deal buckets of more than about 1,024 different texts
+    into blocks of that size, anew in each band; the second ones miss no pair
+    of a bucket.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = docs.mapInArrow(_sketch, "doc_id long, content long, sketch binary, bands array<long>").checkpoint()
     texts = sketches.where("content is not null and doc_id is not null").groupBy("content", "sketch").agg(
         F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))
-    entries = texts.select("node", F.explode("bands").alias("key"))
-    crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    entries = entries.join(crowded, "key").join(texts.select("node", "sketch"), "node")
-    buckets = entries.groupBy("key", F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("n") / BUCKET_ROWS)).alias("block"))
-    pairs = buckets.agg(F.collect_list(F.struct("node", "sketch")).alias("members")).where("size(members) > 1")
-    pairs = pairs.select("members").mapInArrow(_most_similar, "u long, v long").where("u != v").distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    parts = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "node long, parts array<int>")
-    common = F.size(F.array_intersect("a.parts", "b.parts"))
-    links = pairs.join(parts.alias("a"), F.col("u") == F.col("a.node")).join(parts.alias("b"), F.col("v") == F.col("b.node"))
-    links = links.where(common >= SIMILARITY * (F.size("a.parts") + F.size("b.parts") - common)).select("u", "v")
+    pairs = _first_pairs(texts).checkpoint()
+    groups = connected_components(_linked(docs, pairs))
+    links = _remaining_links(docs, texts, groups).unionByName(groups.toDF("u", "v"))
     reached = connected_components(links)
     named = texts.select("content", "sketch", "node").join(reached, "node", "left").select(
         "content", "sketch", F.coalesce("component", "node").alias("group_id"))

@@ -62,6 +62,22 @@ def test_groups_match_all_pairs(spark):
     assert sorted(left) == sorted(set(expected.values()))
 
 
+def test_edited_copies_of_one_text_in_crowded_buckets(spark, monkeypatch):
+    """Copies link to their origin but not to each other; small blocks stand for buckets of many texts."""
+    monkeypatch.setattr("returnlens.llm.near_duplicates.BUCKET_ROWS", 8)
+    rng = random.Random(11)
+    origin = [f"w{k}" for k in range(400)]
+    texts = [" ".join(origin)]
+    for _ in range(40):
+        copy = list(origin)
+        for place in rng.sample(range(5, 395, 10), 7):
+            copy[place] = f"e{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    assert all(similarity(texts[0], t) >= 0.8 for t in texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.group_id for r in near_duplicate_groups(docs).collect()} == {0}
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
