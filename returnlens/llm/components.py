@@ -24,9 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.where("u is not null and v is not null").select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    loops = edges.where("u = v").select("u").distinct()
-    edges = edges.where("u > v").distinct().checkpoint()
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    loops, edges = edges.where("u = v").select("u"), edges.where("u > v")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
