@@ -30,6 +30,8 @@ PARTNERS = 3
 BUCKET_ROWS = 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOW_HALF = np.uint64(2**32 - 1)
+_NO_POINT = np.uint64(2**64 - 1)
 _SHINGLE = 48
 _SLOTS = BANDS * BAND_SLOTS
 _LEAST_AGREEING = _SLOTS * SIMILARITY - 3.5 * (_SLOTS * SIMILARITY * (1 - SIMILARITY)) ** 0.5
@@ -75,30 +77,28 @@ def bag_signatures(row: np.ndarray, shingle: np.ndarray, rows: int, slots: int)
     open_[row] = True
     while open_.any():
         use = open_[row]
-        best = np.full(rows * slots, np.inf)
-        value = np.zeros(rows * slots, dtype=np.uint32)
+        best = np.full(rows * slots, _NO_POINT)  # time in the upper half, the point's value in the lower
         for level in range(int(weight.max()).bit_length() + 1):
             low = (1 << level) >> 1
             length = max(low, 1)
             part = np.flatnonzero(use & (weight > low)) if level else np.flatnonzero(use)
-            time = np.zeros(len(part))
+            last, place, time = until[row[part]], row[part] * slots, np.zeros(len(part))
             state = mix(shingle[part] + _ODD[3] + np.uint64(level))
             while len(part):
                 state = mix(state + _STEP)
-                time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / length
-                live = time <= until[row[part]]
-                part, time, state = part[live], time[live], state[live]
-                place = mix(state ^ _ODD[1])
-                unit = low + ((place >> np.uint64(32)) % np.uint64(length)).astype(np.int64)
-                counts = unit < weight[part]
-                slot = row[part[counts]] * slots + (place[counts] % np.uint64(slots)).astype(np.int64)
-                order = np.argsort(-time[counts], kind="stable")  # of equal slots the earliest point is written last
-                slot, first, name = slot[order], time[counts][order], place[counts][order] >> np.uint64(32)
-                earliest = first < best[slot]
-                best[slot[earliest]] = first[earliest]
-                value[slot[earliest]] = (mix(name + _ODD[2]) >> np.uint64(32)).astype(np.uint32)[earliest]
-        full = np.isfinite(best.reshape(rows, slots)).all(axis=1) & open_
-        signature[full] = value.reshape(rows, slots)[full]
+                time = time - np.log(((state >> np.uint64(32)).astype(np.float64) + 0.5) / 2.0**32) / length
+                live = np.flatnonzero(time <= last)
+                part, last, place, time, state = part[live], last[live], place[live], time[live], state[live]
+                slot = place + (state % np.uint64(slots)).astype(np.int64)
+                point = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
+                point |= (state & _LOW_HALF) // np.uint64(slots)
+                if length > 1:
+                    unit = low + (mix(state ^ _ODD[1]) % np.uint64(length)).astype(np.int64)
+                    counts = unit < weight[part]
+                    slot, point = slot[counts], point[counts]
+                np.minimum.at(best, slot, point)
+        full = (best.reshape(rows, slots) != _NO_POINT).all(axis=1) & open_
+        signature[full] = (best.reshape(rows, slots)[full] & _LOW_HALF).astype(np.uint32)
         open_ &= ~full
         until = until * 2
     return signature
