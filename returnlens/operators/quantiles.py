@@ -1,13 +1,13 @@
 """Exact and approximate quantiles per group, without holding a group on one task.
 
-Exact quantiles: values are first reduced to (group, value, count) with a
-partially aggregated count.  A bounded-memory sketch per group
-(``percentile_approx``) supplies equi-depth bucket boundaries; bucket
-counts give each bucket's starting rank.  Only the buckets that hold a
-wanted rank are then ranked value by value, each in its own window
-partition.  The answer is exact: the sketch only decides how the work is
-cut, never the result.  Quantiles interpolate linearly at position
-p x (n - 1), counting from 0.
+Exact quantiles: a bounded-memory sketch per group (``percentile_approx``)
+gives two values around each wanted quantile.  They cut the group into
+ranges, whose row counts come from one partially aggregated pass.  Only the
+ranges that hold a wanted rank are then ranked value by value, each in its
+own window partition; they are narrow whenever the sketch is good.  The
+answer is exact: the sketch only decides how the work is cut, never the
+result.  Quantiles interpolate linearly at position p x (n - 1), counting
+from 0.
 """
 
 from __future__ import annotations
@@ -17,74 +17,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS = 256
-# Largest number of distinct values per group that one task may hold.
-MAX_DISTINCT_IN_ONE_TASK = 200_000
+from returnlens.session import work_dir
 
+# Share of a group's rows on either side of a quantile that its range takes in.
+MARGIN = 0.001
 
-def value_counts(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    """(group..., _v, _c): distinct non-NULL values with their multiplicity."""
-    g = list(group_cols)
-    v = df.where(F.col(value).isNotNull()).select(*g, (F.col(value).cast("double") + F.lit(0.0)).alias("_v"))
-    return v.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+def _written(df: DataFrame) -> DataFrame:
+    """A small table (a few rows per group) written and read back, so that joins know its size."""
+    path = work_dir(df.sparkSession, "quantiles")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = _BUCKETS, counts: DataFrame | None = None,
-                    one_task_limit: int = MAX_DISTINCT_IN_ONE_TASK) -> DataFrame:
+                    margin: float = MARGIN) -> DataFrame:
     """One row per group: ``n`` and ``q`` (array of the exact quantiles at ``probs``).
 
-    ``counts`` may pass a precomputed :func:`value_counts` frame.
+    NULL values are ignored; NULL is a group like any other.  ``df`` is read three times.
     """
-    g = list(group_cols)
-    if not g:
-        df = df.withColumn("_all", F.lit(0))
-        out = exact_quantiles(df, ["_all"], value, probs, buckets, one_task_limit=one_task_limit)
-        return out.drop("_all")
-    vc = counts if counts is not None else value_counts(df, g, value)
-    widest = vc.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= one_task_limit:
-        # Every group has few distinct values: one exact, frequency-weighted
-        # percentile per group holds at most that many entries.
-        return vc.groupBy(*g).agg(
-            F.sum("_c").alias("n"),
-            F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("q"))
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy(*g).agg(
-        F.sum("_c").alias("_n"),
-        F.percentile_approx("_v", fracs, 10 * buckets).alias("_bounds") if fracs else F.array().alias("_bounds"),
-    )
-    # percentile_approx over distinct values keeps the cut balanced in distinct
-    # values, which is what the ranking windows below hold.
-    vb = vc.join(bounds, on=g, how="inner") \
-        .withColumn("_bk", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
-    per_bucket = vb.groupBy(*g, "_bk").agg(F.sum("_c").alias("_bc"))
-    wb = Window.partitionBy(*g).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_bs", F.coalesce(F.sum("_bc").over(wb), F.lit(0)).cast("bigint"))
+    names = list(group_cols)
+    group = F.struct(*names) if names else F.struct(F.lit(0).alias("all"))
+    rows = df.where(F.col(value).isNotNull()).select(group.alias("_g"), (F.col(value).cast("double") + F.lit(0.0)).alias("_v"))
+    fracs = sorted({min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)})
+    bounds = _written(rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", fracs, 10_000).alias("_bounds")))
+    # Even ranges lie between two bounds, odd ones hold the rows equal to one.
+    passed = sum(((F.col("_bounds")[i] < F.col("_v")).cast("int") + (F.col("_bounds")[i] <= F.col("_v")).cast("int")
+                  for i in range(len(fracs))), F.lit(0))
+    ranged = rows.join(bounds.select("_g", "_bounds"), on="_g").select("_g", "_v", passed.alias("_bk"))
+    starts = Window.partitionBy("_g").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy("_g", "_bk").agg(F.count(F.lit(1)).alias("_bc")).withColumn(
+        "_bs", F.coalesce(F.sum("_bc").over(starts), F.lit(0)).cast("bigint"))
 
     # Wanted ranks per group: floor and ceil of p x (n - 1) for every p.
-    wanted = bounds.select(*g, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_pi", "_p"))
+    wanted = bounds.select("_g", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_pi", "_p"))
     wanted = wanted.withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
-    wanted = wanted.select(*g, "_n", "_pi", "_pos", F.explode(F.array_distinct(F.array(
+    wanted = wanted.select("_g", "_n", "_pi", "_pos", F.explode(F.array_distinct(F.array(
         F.floor("_pos").cast("bigint"), F.ceil("_pos").cast("bigint")))).alias("_rank"))
-    # Bucket of each wanted rank: the bucket table has at most `buckets` rows per group.
-    located = wanted.join(per_bucket, on=g, how="inner") \
-        .where((F.col("_rank") >= F.col("_bs")) & (F.col("_rank") < F.col("_bs") + F.col("_bc"))) \
-        .select(*g, "_bk", "_bs", "_rank")
-    hot = located.select(*g, "_bk", "_bs").distinct()
-    wv = Window.partitionBy(*g, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = vb.join(hot, on=[*g, "_bk"], how="inner") \
-        .withColumn("_end", F.col("_bs") + F.sum("_c").over(wv)) \
-        .withColumn("_start", F.col("_end") - F.col("_c"))
-    at_rank = located.join(ranked.select(*g, "_bk", "_start", "_end", "_v"), on=[*g, "_bk"], how="inner") \
-        .where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end"))) \
-        .select(*g, "_rank", "_v")
-    vals = wanted.join(at_rank, on=[*g, "_rank"], how="inner") \
-        .groupBy(*g, "_n", "_pi", "_pos") \
+    located = _written(wanted.select("_g", "_rank").distinct().join(per_range, on="_g")
+                       .where((F.col("_rank") >= F.col("_bs")) & (F.col("_rank") < F.col("_bs") + F.col("_bc")))
+                       .select("_g", "_bk", "_bs", "_rank"))
+    hot = located.groupBy("_g").agg(F.collect_set("_bk").alias("_hot"))
+    counted = ranged.join(hot, on="_g").where(F.array_contains("_hot", F.col("_bk"))) \
+        .groupBy("_g", "_bk", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    so_far = Window.partitionBy("_g", "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_end", F.sum("_c").over(so_far))
+    at_rank = located.join(ranked, on=["_g", "_bk"]).withColumn("_in", F.col("_rank") - F.col("_bs")) \
+        .where((F.col("_in") >= F.col("_end") - F.col("_c")) & (F.col("_in") < F.col("_end"))) \
+        .select("_g", "_rank", "_v")
+    vals = wanted.join(at_rank, on=["_g", "_rank"]).groupBy("_g", "_n", "_pi", "_pos") \
         .agg(F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi"))
-    q = vals.withColumn("_q", F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo")))
-    return q.groupBy(*g, "_n").agg(F.sort_array(F.collect_list(F.struct("_pi", "_q"))).alias("_qs")) \
-        .select(*g, F.col("_n").alias("n"), F.transform("_qs", lambda s: s["_q"]).alias("q"))
+    between = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    q = vals.withColumn("_q", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(between))
+    return q.groupBy("_g", "_n").agg(F.sort_array(F.collect_list(F.struct("_pi", "_q"))).alias("_qs")) \
+        .select(*[F.col("_g")[name].alias(name) for name in names], F.col("_n").alias("n"), F.col("_qs._q").alias("q"))
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
@@ -98,20 +84,20 @@ def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs
     )
 
 
-def box_from_quartiles(vc: DataFrame, quartiles: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Whiskers and outlier counts from (group, q=[q1, median, q3]) and value counts.
+def box_from_quartiles(df: DataFrame, quartiles: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+    """Whiskers and outlier counts of ``value`` from (group, n, q=[q1, median, q3]).
 
     The fences come from the quartiles; one partially aggregated pass over
-    the distinct values finds the whiskers and counts the outliers.
+    the rows finds the whiskers and counts the outliers.
     """
     g = list(group_cols)
     qt = quartiles.select(*g, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")) \
         .withColumn("iqr", F.col("q3") - F.col("q1"))
     qt = qt.withColumns({"_lf": F.col("q1") - F.lit(1.5) * F.col("iqr"), "_uf": F.col("q3") + F.lit(1.5) * F.col("iqr")})
-    j = vc.join(qt.select(*g, "_lf", "_uf"), on=g, how="inner")
-    wh = j.groupBy(*g).agg(
+    rows = df.where(F.col(value).isNotNull()).select(*g, (F.col(value).cast("double") + F.lit(0.0)).alias("_v"))
+    wh = rows.join(qt.select(*g, "_lf", "_uf"), on=g, how="inner").groupBy(*g).agg(
         F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_uf"), F.col("_v"))).alias("upper_whisker"),
-        F.sum(F.when((F.col("_v") < F.col("_lf")) | (F.col("_v") > F.col("_uf")), F.col("_c")).otherwise(0)).cast("long").alias("n_outliers"),
+        F.count_if((F.col("_v") < F.col("_lf")) | (F.col("_v") > F.col("_uf"))).alias("n_outliers"),
     )
     return qt.drop("_lf", "_uf").join(wh, on=g, how="inner")

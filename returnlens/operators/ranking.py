@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 _SIGN = -9223372036854775808  # flips the sign bit: signed order == unsigned hash order
 _ROWS_PER_BUCKET = 1 << 16
-_MAX_BITS = 20
 
 
 def with_seeded_order(df: DataFrame, seed: int, cols: Sequence[str] | None = None) -> DataFrame:
@@ -57,7 +56,7 @@ def largest_remainder(total: int, counts: Mapping) -> dict:
 def _bits_for(n_max: int) -> int:
     if n_max <= _ROWS_PER_BUCKET:
         return 0
-    return min(_MAX_BITS, math.ceil(math.log2(n_max / _ROWS_PER_BUCKET)))
+    return math.ceil(math.log2(n_max / _ROWS_PER_BUCKET))
 
 
 def _side_of(rank: Column, cuts: Column) -> Column:

@@ -150,18 +150,16 @@ BOX_COLUMNS = ["is_rto", "measure", "n", "q1", "median", "q3", "iqr", "lower_whi
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outliers of price and shipping per label."""
-    rows = _measure_rows(labelled(spark, data_dir))
-    vc = quantiles.value_counts(rows, ["is_rto", "measure"], "value")
-    qs = quantiles.exact_quantiles(rows, ["is_rto", "measure"], "value", [0.25, 0.5, 0.75], counts=vc)
-    return quantiles.box_from_quartiles(vc, qs, ["is_rto", "measure"]).select(*BOX_COLUMNS)
+    rows = materialise(_measure_rows(labelled(spark, data_dir)), "measures")
+    qs = materialise(quantiles.exact_quantiles(rows, ["is_rto", "measure"], "value", [0.25, 0.5, 0.75]), "quartiles")
+    return quantiles.box_from_quartiles(rows, qs, ["is_rto", "measure"], "value").select(*BOX_COLUMNS)
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics from sketch quartiles (rank error at most 1e-4 n)."""
-    rows = _measure_rows(labelled(spark, data_dir))
-    vc = quantiles.value_counts(rows, ["is_rto", "measure"], "value")
-    qs = quantiles.approx_quantiles(rows, ["is_rto", "measure"], "value", [0.25, 0.5, 0.75])
-    return quantiles.box_from_quartiles(vc, qs, ["is_rto", "measure"]).select(*BOX_COLUMNS)
+    rows = materialise(_measure_rows(labelled(spark, data_dir)), "measures")
+    qs = materialise(quantiles.approx_quantiles(rows, ["is_rto", "measure"], "value", [0.25, 0.5, 0.75]), "quartiles")
+    return quantiles.box_from_quartiles(rows, qs, ["is_rto", "measure"], "value").select(*BOX_COLUMNS)
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

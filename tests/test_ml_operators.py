@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from returnlens.operators import metrics, prep, ranking
-from returnlens.operators.quantiles import box_from_quartiles, exact_quantiles, value_counts
+from returnlens.operators.quantiles import box_from_quartiles, exact_quantiles
 from returnlens.operators.running import prefix_sums
 from returnlens.operators.smote import smote
 
@@ -62,30 +62,34 @@ def test_undersample_counts(spark):
     assert counts == {0: 30, 1: 30}
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_exact_quantiles_both_paths(spark, limit):
+@pytest.mark.parametrize("margin", [0.0, 0.001, 0.2])
+def test_exact_quantiles(spark, margin):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 500, 2000).astype(float)
     df = spark.createDataFrame([(int(i % 2), float(v)) for i, v in enumerate(vals)], "g int, v double")
-    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], buckets=16,
-                                                    one_task_limit=limit).collect()}
+    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], margin=margin).collect()}
     for g in (0, 1):
         want = np.quantile(vals[g::2], [0.25, 0.5, 0.75])
         assert np.allclose(got[g], want)
 
 
+def test_exact_quantiles_of_repeats_and_null_groups(spark):
+    rows = [(None, 7.0)] * 500 + [(1, 5.0)] * 300 + [(1, float(i)) for i in range(101)] + [(1, None), (2, None), (None, None)]
+    got = {r["g"]: (r["n"], r["q"]) for r in exact_quantiles(spark.createDataFrame(rows, "g int, v double"), ["g"], "v", [0.0, 0.5, 1.0]).collect()}
+    assert got == {None: (500, [7.0, 7.0, 7.0]), 1: (401, [0.0, 5.0, 100.0])}
+
+
 def test_box_statistics(spark):
     df = spark.createDataFrame([(0, 1.0), (0, 2.0), (0, 3.0), (0, 10.0)], "g int, v double")
-    vc = value_counts(df, ["g"], "v")
-    box = box_from_quartiles(vc, exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]), ["g"]).first()
+    box = box_from_quartiles(df, exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]), ["g"], "v").first()
     assert (box["q1"], box["median"], box["q3"]) == (1.75, 2.5, 4.75)
     assert (box["lower_whisker"], box["upper_whisker"], box["n_outliers"]) == (1.0, 3.0, 1)
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_prefix_sums_both_paths(spark, limit):
+@pytest.mark.parametrize("buckets", [1, 8, 256])
+def test_prefix_sums(spark, buckets):
     df = spark.createDataFrame([(i % 3, float(i), i) for i in range(300)], "g int, k double, x long")
-    out = prefix_sums(df, ["g"], "k", ["x"], descending=True, buckets=8, one_task_limit=limit).collect()
+    out = prefix_sums(df, ["g"], "k", ["x"], descending=True, buckets=buckets).collect()
     for r in out:
         want = sum(i for i in range(300) if i % 3 == r["g"] and i > r["k"])
         assert r["x_before"] == want
