@@ -27,7 +27,7 @@ from returnlens.operators.features import MODEL_FEATURES, RATE_GROUPS, add_pin,
 from returnlens.operators.group_rates import attach_group_rate
 from returnlens.operators.scoring import vocabularies_from_codes
 from returnlens.operators.smote import smote as _smote
-from returnlens.plans.common import features, labelled, materialise
+from returnlens.plans.common import features, labelled, materialise, write_table
 from returnlens.session import work_dir
 
 SEED = 42
@@ -67,6 +67,7 @@ def prepare(spark: SparkSession, data_dir: str, exact_medians: bool = True) -> P
 class TrainingSet:
     train: DataFrame          # oversampled, scaled
     test: DataFrame           # scaled with the training moments
+    unscaled_test: DataFrame
     moments: prep.Moments
     prepared: Prepared
 
@@ -77,9 +78,10 @@ def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     over = materialise(_smote(split.where(F.col("side") == "train").drop("side"), seed=SEED).rows, "oversampled")
     moments = prep.fit_moments(over, vector="features")
     train = materialise(prep.scale_vector(over, moments), "train_scaled")
-    test = materialise(prep.scale_vector(split.where(F.col("side") == "test").drop("side"), moments), "test_scaled")
+    unscaled = split.where(F.col("side") == "test").drop("side")
+    test = materialise(prep.scale_vector(unscaled, moments), "test_scaled")
     prepared.state.moments = moments
-    return TrainingSet(train, test, moments, prepared)
+    return TrainingSet(train, test, unscaled, moments, prepared)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +283,13 @@ def load_model(spark: SparkSession, path: str):
     return model, prep.FittedState(vocab, medians, moments), meta
 
 
+def score_with_saved_model(spark: SparkSession, path: str, feature_rows: DataFrame) -> DataFrame:
+    """Score rows of the feature table with a saved model and the vocabularies, medians and moments saved with it."""
+    model, state, _ = load_model(spark, path)
+    rows = prep.assemble(prep.impute(prep.apply_codes(feature_rows, state.vocab), state.medians))
+    return models.predict(model, prep.scale_vector(rows, state.moments))
+
+
 def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Train the four candidates, score the test side, choose by F1 and save the winner.
 
@@ -327,11 +336,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logistic model with its fitted state, reload it in a new session, and compare scores."""
     ts = training_set(spark, data_dir)
     model = models.fit(models.LOGISTIC, ts.train)
-    path = os.path.join(work_dir(spark, "model_roundtrip"), "model")
+    folder = work_dir(spark, "model_roundtrip")
+    path, test_rows = os.path.join(folder, "model"), os.path.join(folder, "test_rows")
+    write_table(ts.unscaled_test, test_rows)
     save_model(model, ts.prepared.state, models.LOGISTIC, path)
     other = spark.newSession()
     loaded, state, _ = load_model(other, path)
-    test_other = other.read.parquet(*ts.test.inputFiles())
+    test_other = prep.scale_vector(other.read.parquet(test_rows), state.moments)
     a = models.predict(model, ts.test).select("sub_order_no", "score", "prediction")
     b = models.predict(loaded, test_other).select("sub_order_no", F.col("score").alias("score2"),
                                                    F.col("prediction").alias("prediction2"))
