@@ -34,7 +34,7 @@ CACHED_WORDS = 400_000
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 _MAGIC = b"IDPLANES"
-_BEFORE_SIGN = r"([\p{L}\p{N}])([.,!?#$%&*])"
+_BEFORE_SIGN = r"([A-Za-z0-9])([.,!?#$%&*])"
 
 
 def transpose(ids: np.ndarray, bits: bool = False) -> np.ndarray:
@@ -54,8 +54,10 @@ class WordEncoder:
     """Encodes texts by their distinct words between white space.
 
     Holds for tokenizers that drop white space and never join what it parts,
-    nor a letter or digit with a sign behind it; such signs count as words of
-    their own.  Known words are kept up to a bound, then looked up anew.
+    nor an ASCII letter or digit with a sign behind it; such signs count as
+    words of their own.  Other letters stay with their signs, as normalization
+    can turn them into a letter and a combining mark, which joins the sign.
+    Known words are kept up to a bound, then looked up anew.
     """
 
     def __init__(self, file: str, end_id: int):

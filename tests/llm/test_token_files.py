@@ -23,7 +23,8 @@ def test_planes_round_trip(bits, count):
 def test_files_hold_what_the_tokenizer_gives(spark, tmp_path, bits):
     file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     texts = ["Plain words, and MORE words!", None, "", "  \n\t ", "ends with space ", "é ́x No break em İ ΣΑΣ",
-             "it's <|endoftext|> they'll 12345 :-) \U0001f600", "line\x85next\x1cfile\x0bx", "w" * 40_000, "many words " * 40_000]
+             "it's <|endoftext|> they'll 12345 :-) \U0001f600", "line\x85next\x1cfile\x0bx", "w" * 40_000, "many words " * 40_000,
+             "İ, Aİ. İ", "\u09df, ব\u09df. \u0958! \u0958"]  # these letters end in a combining mark for the tokenizer
     rows = [(3 * k - 5, t) for k, t in enumerate(texts)] + [(4, "again"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     folder = f"file://{tmp_path}/ids"
