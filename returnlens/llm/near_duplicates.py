@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.llm.components import connected_components
@@ -127,8 +127,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batch.column("text")):
             made = _sketch_chunk(chunk)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(chunk.first, chunk.last - chunk.first), *made.values()],
-                names=["doc_id", *made])
+                [*(batch.column(n).slice(chunk.first, chunk.last - chunk.first) for n in ("doc_id", "node")), *made.values()],
+                names=["doc_id", "node", *made])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +141,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             repeat = np.arange(len(row)) - np.maximum.accumulate(np.where(new, np.arange(len(row)), 0))
             values = (mix(shingle + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(chunk.first, rows), list_column(values.view(np.int32), bounds(row, rows))],
+                [batch.column("node").slice(chunk.first, rows), list_column(values.view(np.int32), bounds(row, rows))],
                 names=["node", "parts"])
 
 
@@ -222,6 +222,11 @@ def _links_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
 
 
+def _row_node() -> Column:
+    """The node of a row: a hash of its doc_id and text, so that texts with equal or missing doc_id stay apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def _first_pairs(texts: DataFrame) -> DataFrame:
     """Pairs (u, v) that join most of each group, a few for each text and bucket.
 
@@ -245,14 +250,16 @@ def _first_pairs(texts: DataFrame) -> DataFrame:
 
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs whose shingle multisets are similar enough."""
-    parts = _parts(docs, pairs.select(F.explode(F.array("u", "v")).alias("doc_id")))
+    parts = _parts(docs, pairs.select(F.explode(F.array("u", "v")).alias("node")))
     common = F.size(F.array_intersect("a.parts", "b.parts"))
     links = pairs.join(parts.alias("a"), F.col("u") == F.col("a.node")).join(parts.alias("b"), F.col("v") == F.col("b.node"))
     return links.where(common >= SIMILARITY * (F.size("a.parts") + F.size("b.parts") - common)).select("u", "v")
 
 
 def _parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    return docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_shingle_sets, "node long, parts array<int>")
+    """(node, parts) of the wanted nodes, once where rows repeat."""
+    found = docs.select("node", "text").join(wanted.distinct(), "node", "left_semi")
+    return found.mapInArrow(_shingle_sets, "node long, parts array<int>").dropDuplicates(["node"])
 
 
 def _remaining_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -267,7 +274,7 @@ def _remaining_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> Da
                                        F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks")).where("least < most")
     entries = entries.join(mixed, "key").select(
         "key", "node", "group", "blocks", F.pmod(F.xxhash64("node", "key"), F.col("blocks")).alias("block")).checkpoint()
-    parts = _parts(docs, entries.select(F.col("node").alias("doc_id"))).distinct()
+    parts = _parts(docs, entries.select("node"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     blocks = entries.join(texts.select("node", "sketch").join(parts, "node"), "node").groupBy(
         "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
@@ -275,43 +282,54 @@ def _remaining_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> Da
     return members.select("low", "high", "members").mapInArrow(_links_between_groups, "u long, v long")
 
 
+def _grouped_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, node, group_id, kept) for each row of docs."""
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long"), "text", _row_node().alias("node"))
+    sketches = docs.mapInArrow(_sketch, "doc_id long, node long, content long, sketch binary, bands array<long>").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")).alias("first")
+    texts = sketches.where("content is not null").groupBy("content", "sketch").agg(
+        first, F.any_value("bands").alias("bands")).withColumn("node", F.col("first.node"))
+    pairs = _first_pairs(texts).checkpoint()
+    groups = connected_components(_linked(docs, pairs))
+    links = _remaining_links(docs, texts, groups).unionByName(groups.toDF("u", "v"))
+    reached = connected_components(links)
+    heads = reached.join(texts.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("head"))
+    named = texts.select("content", "sketch", "node", "first").join(
+        reached.join(heads, "component").select("node", "head"), "node", "left").select(
+        "content", "sketch", F.coalesce("head", "first").alias("head"))
+    found = sketches.select("doc_id", "node", "content", "sketch").join(named, ["content", "sketch"], "left")
+    return found.select("doc_id", "node", F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("group_id"),
+                        F.coalesce(F.col("node") == F.col("head.node"), F.lit(True)).alias("kept"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id, kept) for each row of docs (doc_id long, text).
 
-    group_id is the smallest doc_id that a chain of near duplicates reaches;
-    kept marks the row with that id.  Texts with equal words are exact copies
-    and enter the search once.  A text without words is alone in its group.
-    Rows that share a doc_id are versions of one document and fall into one
-    group.  A row without doc_id joins the group of its exact copies, or has
-    none (NULL) and is kept.
+    group_id is the smallest doc_id that a chain of near duplicates reaches,
+    NULL if none of them has one; kept marks the row with that id.  Texts with
+    equal words are exact copies and enter the search once.  A text without
+    words is alone in its group.
+
+    Different texts with one doc_id are grouped each by itself, so two groups
+    can have the same group_id.  Where several texts of a group have its
+    smallest doc_id, or none has a doc_id, one of them is kept.  Rows equal in
+    doc_id and text are marked alike.
 
     The first comparisons deal buckets of more than about 1,024 different texts
     into blocks of that size, anew in each band; the second ones miss no pair
     of a bucket.
     """
-    checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = docs.mapInArrow(_sketch, "doc_id long, content long, sketch binary, bands array<long>").checkpoint()
-    texts = sketches.where("content is not null and doc_id is not null").groupBy("content", "sketch").agg(
-        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))
-    pairs = _first_pairs(texts).checkpoint()
-    groups = connected_components(_linked(docs, pairs))
-    links = _remaining_links(docs, texts, groups).unionByName(groups.toDF("u", "v"))
-    reached = connected_components(links)
-    named = texts.select("content", "sketch", "node").join(reached, "node", "left").select(
-        "content", "sketch", F.coalesce("component", "node").alias("group_id"))
-    found = sketches.select("doc_id", "content", "sketch").join(named, ["content", "sketch"], "left")
-    group = F.coalesce("group_id", "doc_id")
-    return found.select("doc_id", group.alias("group_id"), F.coalesce(F.col("doc_id") == group, group.isNull()).alias("kept"))
+    return _grouped_rows(docs).select("doc_id", "group_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one row of each group of near duplicates; rows without doc_id stay."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    order = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    number = "row number within doc_id"
-    return kept.withColumn(number, order).where(F.col("doc_id").isNull() | (F.col(number) == 1)).drop(number)
+    """docs with one row of each group of near duplicates; rows equal in doc_id and text count once."""
+    node, number = "node of the row", "row number within the node"
+    copies = _grouped_rows(docs).where("not kept").select(F.col("node").alias(node)).distinct()
+    kept = docs.withColumn(node, _row_node()).join(copies, node, "left_anti")
+    order = F.row_number().over(Window.partitionBy(node).orderBy(node))
+    return kept.withColumn(number, order).where(F.col(number) == 1).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,6 +62,17 @@ def test_groups_match_all_pairs(spark):
     assert sorted(left) == sorted(set(expected.values()))
 
 
+def test_rows_with_repeated_or_missing_ids(spark):
+    def text(name):
+        return " ".join(f"{name}{k}" for k in range(60))
+
+    rows = [(1, text("a")), (5, text("a")), (5, text("b")), (7, text("c")), (7, text("d")), (7, text("d")), (None, text("a")),
+            (None, text("e")), (None, text("e")), (None, text("e") + " edited"), (8, text("f")), (8, text("f").upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    left = [(r.doc_id, r.text.lower().split()[0]) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=lambda r: r[1]) == [(1, "a0"), (5, "b0"), (7, "c0"), (7, "d0"), (None, "e0"), (8, "f0")]
+
+
 def test_edited_copies_of_one_text_in_crowded_buckets(spark, monkeypatch):
     """Copies link to their origin but not to each other; small blocks stand for buckets of many texts."""
     monkeypatch.setattr("returnlens.llm.near_duplicates.BUCKET_ROWS", 8)
