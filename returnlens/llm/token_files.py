@@ -28,8 +28,8 @@ from returnlens.llm.words import chunks
 from returnlens.session import work_dir
 
 BLOCK_IDS = 1 << 16
-FILE_TEXT_BYTES = 64 << 20
-ENCODED_BYTES = 4 << 20
+FILE_TEXT_BYTES = 32 << 20
+ENCODED_BYTES = 1 << 20
 CACHED_WORDS = 400_000
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
@@ -119,23 +119,33 @@ class FileWriter:
         return made + len(made).to_bytes(8, "little") + _MAGIC
 
 
-def read_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, ids of each document, doc_id, whether doc_id is missing) of a file."""
+def read_index(content: bytes) -> dict[str, np.ndarray]:
+    """The index of a file: ids per block, ends of its planes, ids per document, doc_id, and whether doc_id is missing."""
     if content[-9:-1] != _MAGIC:
         raise ValueError("not a token file")
     size = int.from_bytes(content[-17:-9], "little")
-    expand = zstandard.ZstdDecompressor().decompress
-    index = np.load(io.BytesIO(expand(content[-17 - size:-17])))
-    ids, at = np.empty(int(index["counts"].sum()), dtype="<u4"), 0
-    start = 0
-    for count, ends in zip(index["counts"], index["ends"]):
-        planes = []
-        for end in ends:
-            planes.append(np.frombuffer(expand(content[start:end]), dtype=np.uint8))
-            start = int(end)
-        ids[at:at + count] = restore(np.stack(planes), int(count))
-        at, start = at + int(count), start + 1
-    return ids, index["lengths"], index["documents"], index["nameless"]
+    return dict(np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(content[-17 - size:-17]))))
+
+
+def read_blocks(content: bytes, index: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """The ids of a file, one block at a time."""
+    expand, start = zstandard.ZstdDecompressor().decompress, 0
+    for count, ends in zip(index["counts"].tolist(), index["ends"].tolist()):
+        starts, start = [start, *ends[:-1]], ends[-1] + 1
+        yield restore(np.stack([np.frombuffer(expand(content[a:b]), dtype=np.uint8) for a, b in zip(starts, ends)]), count)
+
+
+def checksums(blocks: Iterator[np.ndarray], lengths: list[int]) -> Iterator[int]:
+    """The crc32 of each document's ids; documents may begin and end anywhere in a block."""
+    block, at = np.zeros(0, dtype="<u4"), 0
+    for missing in lengths:
+        total = 0
+        while missing:
+            if at == len(block):
+                block, at = next(blocks), 0
+            part = block[at:at + missing]
+            total, at, missing = zlib.crc32(part, total), at + len(part), missing - len(part)
+        yield total
 
 
 def _encode(file: str, end_id: int, bits: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -177,12 +187,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
-            ids, lengths, documents, nameless = read_file(content.as_py())
-            stop = np.cumsum(lengths)
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(stop - lengths, stop)]
+            content = memoryview(content.as_buffer())
+            index = read_index(content)
+            lengths = index["lengths"]
+            sums = list(checksums(read_blocks(content, index), lengths.tolist()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(lengths), file, dtype=np.int32)), pa.array(documents, mask=nameless),
-                 pa.array(stop - lengths), pa.array(lengths), pa.array(sums, type=pa.int64())],
+                [pa.array(np.full(len(lengths), file, dtype=np.int32)), pa.array(index["documents"], mask=index["nameless"]),
+                 pa.array(np.cumsum(lengths) - lengths), pa.array(lengths), pa.array(sums, type=pa.int64())],
                 names=["file", "doc_id", "start", "n_tokens", "ids_crc32"])
 
 
