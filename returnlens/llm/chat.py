@@ -37,11 +37,13 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["conv_id", "length", "whole", "first", "second"])
 
 
+#: Turns of a conversation are sorted by these; the hashes decide between turns with one number.
+_ORDER = ("turn", "xxhash64(role, text) AS first", "xxhash64(text, 1, role) AS second")
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """conv_id of each conversation that no longer one begins with; of equal ones the smallest."""
-    hashed = turns.select("conv_id", F.struct("turn", F.xxhash64("role", "text").alias("first"),
-                                              F.xxhash64("text", F.lit(1), "role").alias("second")).alias("t"))
-    lists = hashed.groupBy("conv_id").agg(F.sort_array(F.collect_set("t")).alias("turns"))
+    lists = turns.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct(*map(F.expr, _ORDER)))).alias("turns"))
     prefixes = lists.mapInArrow(_prefixes, "conv_id long, length long, whole boolean, first long, second long")
     key = ["length", "first", "second"]
     inside = prefixes.where("not whole").select(key).distinct()
@@ -52,15 +54,17 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """(conv_id, n_turns, chat) of the maximal conversations in turns (conv_id, turn, role, text).
 
-    Turns are in order of turn, then role and text; exact repeats of a turn
-    count once.  A missing role reads "unknown", a missing text is empty, rows
-    without conv_id are left out.  Turn markers inside a text are broken up.
+    Turns are in order of turn; different ones with the same number follow in
+    an order that a hash of role and text fixes for all conversations.  Exact
+    repeats of a turn count once.  A missing role reads "unknown", a missing
+    text is empty, rows without conv_id are left out, other columns are ignored.
+    Turn markers inside a text are broken up.  Texts of any length stay whole.
     """
     turns = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"))
     kept = turns.join(maximal_conversations(turns), "conv_id", "left_semi")
-    lists = kept.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    lists = kept.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.struct(*map(F.expr, _ORDER), "role", "text"))).alias("turns"))
 
     def render(turn):
         plain = F.replace(turn["text"], F.lit("<|"), F.lit("< |"))

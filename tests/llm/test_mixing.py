@@ -45,5 +45,15 @@ def test_mix(spark):
     assert mix_sources(docs).count() == sum(r.copies for r in found)
 
 
+def test_mixed_rows_keep_all_columns(spark):
+    names = ["copy", "target", "Size", "copies", "_tie", "row", "plan", "class", "rank", "strata", "source_size"]
+    rows = [(k, "ab"[k % 2], "word " * (k % 9), *(f"{n} {k}" for n in names)) for k in range(200)]
+    docs = spark.createDataFrame(rows, ["doc_id", "source", "text", *names])
+    mixed = mix_sources(docs)
+    assert mixed.schema == docs.schema
+    found = {tuple(r) for r in mixed.collect()}
+    assert len(found) > 100 and found <= set(rows)
+
+
 def test_empty_table(spark):
     assert plan_mix(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0
