@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_byte_files(pieces: DataFrame, folder: str) -> None:
-    """One file per partition: the bytes of column ``piece`` in row order, a line feed after each."""
-    pieces.select(F.col("piece").cast("string").alias("value")).write.text(folder)
+def write_byte_files(pieces: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+    """The bytes of column ``piece`` in row order, a line feed after each.
+
+    Every partition has a file, or one for each ``rows_per_file`` of its rows if that is given.
+    """
+    pieces.select(F.col("piece").cast("string").alias("value")).write.option("maxRecordsPerFile", rows_per_file).text(folder)
 
 
 def read_byte_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
@@ -22,7 +22,8 @@ from returnlens.llm.byte_files import read_byte_files, write_byte_files
 from returnlens.session import work_dir
 
 LEAST_REVISIT_BYTES = 100
-FILE_BYTES = 64 << 20
+FILE_PIECES = 64
+COMMON_SHARE = 0.001
 DICTIONARY_BYTES, SAMPLE_BYTES = 64 << 10, 4 << 20
 PIECE_BYTES = 1 << 20
 
@@ -67,54 +68,75 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(b"".join(records)[:DICTIONARY_BYTES], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def _archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of one archive.  Records are held back until there are enough to build the dictionary from."""
-    compressor, held, size = None, [], 0
+def _archive(file_pieces: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes the pieces of a partition's archives, file_pieces for each but the last.
 
-    def piece(data: bytes) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([data + _ONE_BYTE_FRAME], type=pa.binary())], names=["piece"])
-
-    def start() -> tuple[zstandard.ZstdCompressor, pa.RecordBatch]:
-        dictionary = build_dictionary([r[:DICTIONARY_BYTES] for r in held])
-        raw = dictionary.as_bytes()
-        return (zstandard.ZstdCompressor(level=3, dict_data=dictionary),
-                piece(_DICTIONARY_FRAME + len(raw).to_bytes(4, "little") + raw))
-
-    for batch in batches:
-        columns = [batch.column(n) for n in ("page_id", "url", "html", "digest", "first_id")]
-        for page_id, url, html, digest, first_id in zip(*columns):
-            held.append(record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(), digest.as_py(), first_id.as_py()))
-            size += len(held[-1])
-            if size >= (SAMPLE_BYTES if compressor is None else PIECE_BYTES):
-                if compressor is None:
-                    compressor, first = start()
-                    yield first
-                yield piece(b"".join(map(compressor.compress, held)))
-                held, size = [], 0
-    if held:
-        if compressor is None:
-            compressor, first = start()
-            yield first
-        yield piece(b"".join(map(compressor.compress, held)))
-
-
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write pages (page_id, url, html) to archives below folder.
+    An archive begins with its dictionary; records are held back until there
+    are enough to build it from.
+    """
+    def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor, held, size, pieces = None, [], 0, 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal compressor, held, size, pieces
+            made = []
+            if compressor is None:
+                dictionary = build_dictionary([r[:DICTIONARY_BYTES] for r in held])
+                raw = dictionary.as_bytes()
+                compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
+                made.append(_DICTIONARY_FRAME + len(raw).to_bytes(4, "little") + raw)
+            made.append(b"".join(map(compressor.compress, held)))
+            held, size, pieces = [], 0, pieces + len(made)
+            if pieces == file_pieces:
+                compressor, pieces = None, 0
+            for data in made:
+                yield pa.RecordBatch.from_arrays([pa.array([data + _ONE_BYTE_FRAME], type=pa.binary())], names=["piece"])
+
+        for batch in batches:
+            columns = [batch.column(n) for n in ("page_id", "url", "html", "digest", "first_id")]
+            for page_id, url, html, digest, first_id in zip(*columns):
+                held.append(record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(), digest.as_py(), first_id.as_py()))
+                size += len(held[-1])
+                if size >= (SAMPLE_BYTES if compressor is None else PIECE_BYTES):
+                    yield from flush()
+        if held:
+            yield from flush()
+
+    return archive
+
+
+def _revisits(pages: DataFrame) -> DataFrame:
+    """(page_id, digest, first_id) of pages that repeat the payload of a page with a smaller id.
+
+    Payloads that many pages share would send all of them to one task.  There
+    are at most 1 / COMMON_SHARE of these, so they are looked up in every task.
+    """
+    spark, folder = pages.sparkSession, work_dir(pages.sparkSession, "payloads")
+    pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("page_id", "digest").write.parquet(f"{folder}/pages")
+    pages = spark.read.parquet(f"{folder}/pages")
+    pages.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/shared")
+    shared, least = spark.read.parquet(f"{folder}/shared"), COMMON_SHARE * pages.count()
+    common = shared.where(F.col("n") > least).select("digest", F.col("first_id").alias("common_id"))
+    marked = pages.join(F.broadcast(common), "digest", "left")
+    rare = shared.where(F.col("n") <= least).select("digest", "first_id")
+    marked = marked.where("common_id is null").join(rare, "digest").select("page_id", "digest", "first_id").unionByName(
+        marked.where("common_id is not null").select("page_id", "digest", F.col("common_id").alias("first_id")))
+    return marked.where("page_id > first_id").distinct()
+
+
+def write_archives(pages: DataFrame, folder: str, file_pieces: int = FILE_PIECES) -> None:
+    """Write pages (page_id, url, html) to archives below folder; other columns are ignored.
 
     Of pages with equal payloads of at least LEAST_REVISIT_BYTES the one with
     the smallest page_id is a response and the others revisit it.  Pages without
-    page_id and shorter payloads are responses.  A missing html is empty.
-    Payloads that many pages share are aggregated to one row before they meet
-    the pages again.
+    page_id and shorter payloads are responses, and so are rows that repeat
+    the smallest page_id.  A missing html is empty, a missing url reads
+    about:blank.  Pages of any length are one record.  An archive has
+    file_pieces pieces, 2 or more: its dictionary, then about PIECE_BYTES each.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
-    long_enough = F.octet_length("html") >= LEAST_REVISIT_BYTES
-    size = pages.agg(F.sum(F.octet_length("html") + 500)).first()[0] or 0
-    files = int(max(size // FILE_BYTES + 1, pages.sparkSession.sparkContext.defaultParallelism))
-    shared = pages.where(long_enough).groupBy("digest").agg(F.min("page_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
-    marked = pages.join(shared, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(F.col("page_id") > F.col("smallest"), F.col("smallest")).alias("first_id"))
-    write_byte_files(marked.repartition(files, F.xxhash64("page_id", "url")).mapInArrow(_archive, "piece binary"), folder)
+    marked = pages.join(_revisits(pages), ["page_id", "digest"], "left")
+    write_byte_files(marked.mapInArrow(_archive(file_pieces), "piece binary"), folder, file_pieces)
 
 
 def read_archive(content: bytes) -> Iterator[bytes]:

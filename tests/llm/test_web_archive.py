@@ -2,14 +2,21 @@
 
 import hashlib
 
+import pytest
+
+from returnlens.llm import web_archive
 from returnlens.llm.web_archive import describe_archives, read_archive, record, write_archives
 
 
-def test_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("small", [False, True])
+def test_round_trip(spark, tmp_path, monkeypatch, small):
+    """Small limits stand for many pages: several archives in a partition, and payloads of which none counts as common."""
+    monkeypatch.setattr(web_archive, "COMMON_SHARE", 0.9 if small else 0.001)
     pages = [(k, f"http://a.example/{k}", f"<p>page {k % 7}</p>" * (k % 40)) for k in range(300)]
     pages += [(900, None, None), (901, "http://b.example/\r\nX: 1 é", ""), (902, "u", "é\r\n\r\n" * 60), (903, "u", "é\r\n\r\n" * 60),
               (904, "u", "x" * 3_000_000), (None, "u", "x" * 3_000_000), (905, "u", "y" * 99), (906, "u", "y" * 99)]
-    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4), f"file://{tmp_path}/warc")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4), f"file://{tmp_path}/warc",
+                   2 if small else 64)
     smallest = {}
     for page, _, html in pages:
         if page is not None and len((html or "").encode()) >= 100:
@@ -21,6 +28,7 @@ def test_round_trip(spark, tmp_path):
         expected.add((page, len(raw), hashlib.sha256(raw).hexdigest(), "revisit" if revisit else "response", first if revisit else None))
     found = [tuple(r) for r in describe_archives(spark, f"file://{tmp_path}/warc").collect()]
     assert len(found) == len(pages) and set(found) == expected
+    assert len([p for p in (tmp_path / "warc").iterdir() if p.name.startswith("part-") and p.stat().st_size]) > small
     file = next(p for p in (tmp_path / "warc").iterdir() if p.name.startswith("part-") and p.stat().st_size)
     assert all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in read_archive(file.read_bytes()))
 
