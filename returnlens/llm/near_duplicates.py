@@ -196,6 +196,33 @@ def _similar(own: np.ndarray, others: pa.ListArray) -> np.ndarray:
     return common >= SIMILARITY * (len(own) + size - common)
 
 
+_MEMBER = {"node": pa.int64(), "group": pa.int64(), "block": pa.int64(), "sketch": pa.binary()}
+
+
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of a block or two that have a possible partner in another group, whom they don't meet in an earlier band."""
+    for batch in batches:
+        for key, low, high, members in zip(*(batch.column(n) for n in ("key", "low", "high", "members"))):
+            fields = {n: members.values.field(n) for n in (*_MEMBER, "bands")}
+            group, block = (fields[n].to_numpy(zero_copy_only=False) for n in ("group", "block"))
+            sketch = _signatures(members)
+            bands = fields["bands"].flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS)
+            earlier = bands[:, :int(np.argmax(bands[0] == key.as_py()))]
+            meeting = np.zeros(len(group), dtype=bool)
+            for a in range(len(group) - 1):
+                apart = group[a + 1:] != group[a]
+                if low.as_py() != high.as_py():
+                    apart &= block[a + 1:] != block[a]
+                others = a + 1 + np.flatnonzero(apart)
+                others = others[(sketch[others] == sketch[a]).sum(axis=1) >= _LEAST_AGREEING]
+                others = others[~(earlier[others] == earlier[a]).any(axis=1)]
+                meeting[others] = True
+                meeting[a] |= len(others) > 0
+            places = pa.array(np.flatnonzero(meeting))
+            cell = [pa.array(np.full(len(places), x.as_py(), dtype=np.int64)) for x in (key, low, high)]
+            yield pa.RecordBatch.from_arrays([*cell, *(fields[n].take(places) for n in _MEMBER)], names=["key", "low", "high", *_MEMBER])
+
+
 def _links_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (u, v) that join groups within a block of a bucket or between two blocks.
 
@@ -227,17 +254,24 @@ def _row_node() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
-def _first_pairs(texts: DataFrame) -> DataFrame:
+def _shared_buckets(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, node, n) for buckets of n > 1 texts, and (node, sketch, bands, parts) of these texts; all later steps read only them."""
+    entries = texts.select("node", F.explode("bands").alias("key"))
+    crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    entries = entries.join(crowded, "key").select("key", "node", "n").checkpoint()
+    nodes = entries.select("node").distinct()
+    parts = docs.select("node", "text").join(nodes, "node", "left_semi").mapInArrow(_shingle_sets, "node long, parts array<int>")
+    return entries, texts.select("node", "sketch", "bands").join(parts.dropDuplicates(["node"]), "node").checkpoint()
+
+
+def _first_pairs(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (u, v) that join most of each group, a few for each text and bucket.
 
     Large buckets are dealt into blocks of about BUCKET_ROWS texts, anew in
     each band.  All blocks of a bucket also hold its most central text, as
     edited copies are often closer to their origin than to each other.
     """
-    entries = texts.select("node", F.explode("bands").alias("key"))
-    crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
-        "key", F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks"))
-    entries = entries.join(crowded, "key").withColumn("block", F.pmod(F.xxhash64("node", "key"), F.col("blocks")))
+    entries = entries.withColumn("blocks", F.ceil(F.col("n") / BUCKET_ROWS)).withColumn("block", F.pmod(F.xxhash64("node", "key"), F.col("blocks")))
     entries = entries.join(texts.select("node", "sketch"), "node")
     members = F.collect_set(F.struct("node", "sketch")).alias("members")
     central = entries.where("blocks > 1").groupBy("key", "blocks", "block").agg(members).mapInArrow(
@@ -248,37 +282,32 @@ def _first_pairs(texts: DataFrame) -> DataFrame:
     return blocks.select("members").mapInArrow(_most_similar, "u long, v long").where("u != v").distinct()
 
 
-def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs whose shingle multisets are similar enough."""
-    parts = _parts(docs, pairs.select(F.explode(F.array("u", "v")).alias("node")))
+    parts = texts.select("node", "parts")
     common = F.size(F.array_intersect("a.parts", "b.parts"))
     links = pairs.join(parts.alias("a"), F.col("u") == F.col("a.node")).join(parts.alias("b"), F.col("v") == F.col("b.node"))
     return links.where(common >= SIMILARITY * (F.size("a.parts") + F.size("b.parts") - common)).select("u", "v")
 
 
-def _parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, parts) of the wanted nodes, once where rows repeat."""
-    found = docs.select("node", "text").join(wanted.distinct(), "node", "left_semi")
-    return found.mapInArrow(_shingle_sets, "node long, parts array<int>").dropDuplicates(["node"])
-
-
-def _remaining_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+def _remaining_links(entries: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (u, v) between texts that share a bucket and aren't in one group yet.
 
     Buckets within one group need no search.  Of others, every pair of blocks
-    of about BUCKET_ROWS texts is compared by itself.
+    of about BUCKET_ROWS texts is compared by itself: first by signatures, then,
+    for texts that may have a partner there, by their shingles.
     """
-    placed = texts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    entries = placed.select("node", "group", F.explode("bands").alias("key"))
-    mixed = entries.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"),
-                                       F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks")).where("least < most")
-    entries = entries.join(mixed, "key").select(
-        "key", "node", "group", "blocks", F.pmod(F.xxhash64("node", "key"), F.col("blocks")).alias("block")).checkpoint()
-    parts = _parts(docs, entries.select("node"))
+    entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    mixed = entries.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    entries = entries.join(mixed, "key").withColumn("blocks", F.ceil(F.col("n") / BUCKET_ROWS)).select(
+        "key", "node", "group", "blocks", F.pmod(F.xxhash64("node", "key"), F.col("blocks")).alias("block"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    blocks = entries.join(texts.select("node", "sketch").join(parts, "node"), "node").groupBy(
-        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    members = blocks.agg(F.collect_list(F.struct("node", "group", "block", "sketch", "parts")).alias("members"))
+    cell = ["key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    blocks = entries.join(texts.select("node", "sketch", "bands"), "node").groupBy(cell)
+    meeting = blocks.agg(F.collect_list(F.struct(*_MEMBER, "bands")).alias("members")).mapInArrow(
+        _meeting, "key long, low long, high long, node long, group long, block long, sketch binary")
+    blocks = meeting.join(texts.select("node", "parts"), "node").groupBy("key", "low", "high")
+    members = blocks.agg(F.collect_list(F.struct(*_MEMBER, "parts")).alias("members"))
     return members.select("low", "high", "members").mapInArrow(_links_between_groups, "u long, v long")
 
 
@@ -290,9 +319,9 @@ def _grouped_rows(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")).alias("first")
     texts = sketches.where("content is not null").groupBy("content", "sketch").agg(
         first, F.any_value("bands").alias("bands")).withColumn("node", F.col("first.node"))
-    pairs = _first_pairs(texts).checkpoint()
-    groups = connected_components(_linked(docs, pairs))
-    links = _remaining_links(docs, texts, groups).unionByName(groups.toDF("u", "v"))
+    entries, candidates = _shared_buckets(docs, texts)
+    groups = connected_components(_linked(candidates, _first_pairs(entries, candidates)))
+    links = _remaining_links(entries, candidates, groups).unionByName(groups.toDF("u", "v"))
     reached = connected_components(links)
     heads = reached.join(texts.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("head"))
     named = texts.select("content", "sketch", "node", "first").join(
