@@ -15,6 +15,8 @@ import io
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.llm.byte_files import read_byte_files, write_byte_files
-from returnlens.llm.words import chunks
+from returnlens.llm.words import chunks, list_column
 from returnlens.session import work_dir
 
 BLOCK_IDS = 1 << 16
 FILE_TEXT_BYTES = 32 << 20
-ENCODED_BYTES = 1 << 20
-CACHED_WORDS = 400_000
+ENCODED_BYTES = 2 << 20
+CACHED_WORDS = 1_000_000
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 _MAGIC = b"IDPLANES"
@@ -63,30 +65,43 @@ class WordEncoder:
     def __init__(self, file: str, end_id: int):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(file)
-        self.known: dict[str, bytes] = {}
-        self.end = np.array([end_id], dtype="<u4").tobytes()
+        self.tokenizer, self.end_id = Tokenizer.from_file(file), end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know only the empty word and, as a space, which no word is, the end of a text."""
+        self.words = pa.array(["", " "])
+        self.ids = pa.array([[], [self.end_id]], type=pa.list_(pa.uint32()))
+
+    def _learn(self, new: pa.StringArray) -> None:
+        made = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, made), dtype=np.int64, count=len(made)))])
+        ids = np.fromiter(chain.from_iterable(made), dtype=np.uint32, count=int(starts[-1]))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, list_column(ids, starts)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by the end id, and how many each text has."""
         apart = pc.replace_substring_regex(pc.fill_null(texts, ""), _BEFORE_SIGN, r"\1 \2")
         split = pc.ascii_split_whitespace(apart)
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(made.ids, dtype="<u4").tobytes()
-        raw = [*(self.known[w] for w in distinct), self.end]
-        size = np.fromiter(map(len, raw), dtype=np.int64, count=len(raw)) // 4
-        ids = np.frombuffer(b"".join(raw), dtype="<u4")
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
+        known = pc.index_in(coded.dictionary, value_set=self.words)
+        place = pc.fill_null(known, 0).to_numpy(zero_copy_only=False).copy()
+        if known.null_count:
+            place[known.is_null().to_numpy(zero_copy_only=False)] = np.arange(known.null_count) + len(self.words)
+            self._learn(coded.dictionary.filter(known.is_null()))
         ends = np.cumsum(split.value_lengths().to_numpy())
-        word = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(distinct))
-        length = size[word]
-        stop = np.cumsum(length)
-        at = np.repeat((np.cumsum(size) - size)[word] - (stop - length), length) + np.arange(stop[-1])
-        return ids[at], np.diff(np.concatenate([[0], stop[ends + np.arange(len(ends))]]))
+        found = self.ids.take(pa.array(np.insert(place[coded.indices.to_numpy()], ends, 1)))
+        stop = np.cumsum(found.value_lengths().to_numpy(), dtype=np.int64)[ends + np.arange(len(ends))]
+        return found.flatten().to_numpy(), np.diff(np.concatenate([[0], stop]))
+
+
+@lru_cache(maxsize=2)
+def load_encoder(file: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that a worker runs."""
+    return WordEncoder(file, end_id)
 
 
 class FileWriter:
@@ -150,7 +165,7 @@ def checksums(blocks: Iterator[np.ndarray], lengths: list[int]) -> Iterator[int]
 
 def _encode(file: str, end_id: int, bits: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = WordEncoder(file, end_id), FileWriter(bits)
+        encoder, writer = load_encoder(file, end_id), FileWriter(bits)
 
         def rows(pieces: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
             for piece in pieces:
