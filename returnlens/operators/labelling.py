@@ -28,20 +28,22 @@ JOINED_COLUMNS = ORDER_COLUMNS + [new for _, new in OUTCOME_COLUMNS]
 LABELLED_COLUMNS = JOINED_COLUMNS + ["is_rto"]
 
 
-def order_outcome_join(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+def order_outcome_join(orders: DataFrame, outcomes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Inner equi-join on the sub-order key; every matching pair is a row.
 
     Outcome lines with a NULL status are dropped before the join, so the
     filter reaches the outcome scan.  Repeated keys multiply rows, as a
-    relational join does.  At scale this is a sort-merge join on the key;
+    relational join does.  ``carry`` names further outcome columns to keep.
+    At scale this is a sort-merge join on the key;
     adaptive execution splits skewed key partitions.
     """
     out = outcomes.where(F.col("order_status").isNotNull()).select(
         F.col("sub_order_num").alias("_key"),
         *[F.col(src).alias(dst) for src, dst in OUTCOME_COLUMNS],
+        *carry,
     )
     joined = orders.select(*ORDER_COLUMNS).join(out, F.col("sub_order_no") == F.col("_key"), "inner")
-    return joined.select(*JOINED_COLUMNS)
+    return joined.select(*JOINED_COLUMNS, *carry)
 
 
 def with_label(joined: DataFrame, positive: Sequence[str] = POSITIVE_STATUSES,

@@ -160,28 +160,29 @@ def feature_rule_errors(relaxed: Mapping[str, tuple[float, float]] = RELAXED_BOU
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted, standardised logistic model: score = b + sum coef * (x - center) / scale."""
+    """A fitted, standardised logistic model: score = b + sum coef * (x - center) / scale.
+
+    A feature that was not centred or scaled, or that never varied, has a
+    missing center, or a missing or zero scale: these count as 0 and 1.
+    """
 
     features: tuple[str, ...]
     centers: tuple[float | None, ...]
     scales: tuple[float | None, ...]
-    coefficients: tuple[float | None, ...]
+    coefficients: tuple[float, ...]
     intercept: float
 
     def logit(self, values: Mapping[str, Column]) -> Column:
         z = F.lit(float(self.intercept))
         for f, c, s, w in zip(self.features, self.centers, self.scales, self.coefficients):
-            scaled = F.try_divide(values[f].cast("double") - F.lit(c).cast("double"), F.lit(s).cast("double"))
-            z = z + F.lit(w).cast("double") * scaled
+            z = z + F.lit(float(w)) * (values[f].cast("double") - F.lit(float(c or 0.0))) / F.lit(float(s or 1.0))
         return z
 
 
 def linear_model_from_params(params: DataFrame) -> LinearModel:
     """Read a (feature, position, center, scale, coefficient) table; 'intercept' has no position.
 
-    Only the rows of the model's features are read.  With a missing center or
-    coefficient, or a missing or zero scale, no score can be computed: the
-    probability is NULL.
+    Only the rows of the model's features are read.
     """
     rows = params.where(F.col("feature").isin(*MODEL_FEATURES, "intercept")).distinct().collect()
     feats = sorted((r for r in rows if r["feature"] != "intercept"), key=lambda r: r["position"])

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from returnlens.operators import features as feat
 from returnlens.operators import quantiles, reports
+from returnlens.operators.known_rates import attach_known_rates
 from returnlens.operators.labelling import filter_states as _filter_states, label_audit as _label_audit
+from returnlens.operators.labelling import label_orders, order_outcome_join as _order_outcome_join
 from returnlens.plans.common import features, joined, labelled, materialise, table
 
 # Default dashboard state filter of the filter_states job.
@@ -247,3 +249,12 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def point_in_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pin, state and product return rates from the outcomes that were reported before each order's day."""
+    orders, outcomes = table(spark, data_dir, "order_exports"), table(spark, data_dir, "forward_reports")
+    rows = feat.add_state_clean(feat.add_pin(feat.add_calendar(label_orders(_order_outcome_join(orders, outcomes, ["updated_at"])))))
+    keys = [key for key, _, _ in feat.RATE_GROUPS]
+    rows = materialise(rows.select("sub_order_no", "updated_at", "order_day", *keys, "is_rto"), "dated_outcomes")
+    return attach_known_rates(rows).drop(*keys, "is_rto")

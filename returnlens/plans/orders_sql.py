@@ -228,3 +228,28 @@ SELECT rank, delivery_state, return_pct, (SELECT string_agg(delivery_state, ', '
 FROM t ORDER BY rank"""
 
 TABLE_PREVIEW_SQL = "SELECT * FROM linehaul_segments ORDER BY segment_id LIMIT 5"
+
+
+def _known_rate(key: str, name: str) -> str:
+    """The mean label and number of rows of one group that were reported before each day asked for."""
+    return f"""
+{name}_known AS (
+  SELECT a.{key} AS {name}_key, a.order_day AS {name}_day, avg(CAST(h.is_rto AS DOUBLE)) AS rate, count(h.is_rto) AS n
+  FROM (SELECT DISTINCT {key}, order_day FROM dated WHERE {key} IS NOT NULL AND order_day IS NOT NULL) a
+  LEFT JOIN dated h ON h.{key} = a.{key} AND h.updated_at < a.order_day
+  GROUP BY ALL)"""
+
+
+POINT_IN_TIME_RATES_SQL = f"""
+WITH dated AS (
+  SELECT o.sub_order_no, f.updated_at, {PARSE_DAY.format(c='o.order_date')} AS order_day, {PIN_NORM.format(c='f.pin')} AS pin_norm,
+         {clean_state_sql('f.state')} AS state_clean, o.product_name,
+         CASE WHEN lower(f.order_status) IN ('return', 'rto', 'cancelled') THEN 1 ELSE 0 END AS is_rto
+  FROM order_exports o JOIN forward_reports f ON o.sub_order_no = f.sub_order_num
+  WHERE lower(f.order_status) IN ('return', 'rto', 'cancelled', 'delivered', 'shipped')),
+{_known_rate('pin_norm', 'pin')}, {_known_rate('state_clean', 'state')}, {_known_rate('product_name', 'product')}
+SELECT sub_order_no, updated_at, order_day, p.rate AS pin_rto_rate, p.n AS pin_order_count, s.rate AS state_rto_rate,
+       s.n AS state_order_count, t.rate AS product_rto_rate, t.n AS product_order_count
+FROM dated LEFT JOIN pin_known p ON pin_norm = pin_key AND order_day = pin_day
+LEFT JOIN state_known s ON state_clean = state_key AND order_day = state_day
+LEFT JOIN product_known t ON product_name = product_key AND order_day = product_day"""

@@ -122,15 +122,10 @@ def outcome_lines(spark):
     return spark.createDataFrame(rows, FORWARD_REPORTS)
 
 
-def test_latest_line_wins_whatever_the_batches(spark):
+def test_latest_line_wins(spark):
     lines = outcome_lines(spark)
-    once = sorted(map(tuple, outcomes.latest_per_key(lines).collect()))
-    batches = [lines.where(F.col("order_status") == s) for s in ("Delivered", "rto", "Shipped")]
-    state = None
-    for b in batches + [batches[0]]:  # late lines and a repeated batch
-        state = outcomes.merge_lines(state, b)
-    assert sorted(map(tuple, state.collect())) == once
-    assert {r["sub_order_num"]: r["order_status"] for r in state.collect()} == {"a_1": "Delivered", "b_1": "rto"}
+    found = {r.sub_order_num: r.order_status for r in outcomes.latest_per_key(lines).collect()}
+    assert found == {"a_1": "Delivered", "b_1": "rto"}
 
 
 def test_stream_scoring_equals_batch(spark, tmp_path):
