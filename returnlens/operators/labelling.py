@@ -63,6 +63,19 @@ def labelled_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     return label_orders(order_outcome_join(orders, outcomes))
 
 
+def open_orders(orders: DataFrame, current: DataFrame) -> DataFrame:
+    """Every exported order whose current outcome line is missing or says neither return nor success, with that line's columns.
+
+    ``current`` holds one line per sub-order.  Without a line the order's own
+    state is the delivery state and the other outcome columns are NULL.
+    """
+    lines = current.select(F.col("sub_order_num").alias("_key"), *[F.col(src).alias(dst) for src, dst in OUTCOME_COLUMNS])
+    joined = orders.select(*ORDER_COLUMNS).join(lines, F.col("sub_order_no") == F.col("_key"), "left").where(
+        rto_label("order_status").isNull())
+    state = F.when(F.col("_key").isNull(), F.col("customer_state")).otherwise(F.col("delivery_state"))
+    return joined.withColumn("delivery_state", state).select(*JOINED_COLUMNS)
+
+
 def label_audit(joined: DataFrame, positive: Sequence[str] = POSITIVE_STATUSES,
                 negative: Sequence[str] = NEGATIVE_STATUSES) -> DataFrame:
     """Label counts before unknown labels are dropped, in one aggregation.

@@ -85,7 +85,7 @@ def parse_request_body(df: DataFrame, body: str = "body") -> DataFrame:
     return out.withColumn("_malformed", ~is_obj)
 
 
-def _errors_from(parts: list[Column]) -> Column:
+def joined_errors(parts: list[Column]) -> Column:
     """'; '-joined, sorted error text from per-field error columns (NULL = no error)."""
     return F.concat_ws("; ", F.sort_array(F.array(*parts)))
 
@@ -131,7 +131,7 @@ def request_fields(df: DataFrame) -> DataFrame:
         e_cols.append(rule.alias(f"_e_{n}"))
     e = c.select(*keep, *[F.col(n) for n, _, _, _ in REQUEST_FIELDS], *e_cols)
     err = F.when(F.col("_malformed"), F.lit("malformed")).otherwise(
-        _errors_from([F.col(f"_e_{n}") for n, _, _, _ in REQUEST_FIELDS]))
+        joined_errors([F.col(f"_e_{n}") for n, _, _, _ in REQUEST_FIELDS]))
     return e.select(*keep, *[F.col(n) for n, _, _, _ in REQUEST_FIELDS], err.alias("_err"))
 
 
@@ -254,7 +254,7 @@ def score_columns(df: DataFrame, model: LinearModel, vocab: Mapping[str, Mapping
                                  *[e.alias(f"_e{i}") for i, e in enumerate(errors)]), vocab)
     unseen = [F.when(F.col(cat).isNotNull() & F.col(enc).isNull(), F.lit(f"unseen:{cat}")) for cat, enc in CATEGORICAL.items()]
     parts = [F.when(F.col(f"_e{i}") != "", F.col(f"_e{i}")) for i in range(len(errors))] + unseen
-    checked = coded.select(*keep, *MODEL_FEATURES, _errors_from(parts).alias("_err"))
+    checked = coded.select(*keep, *MODEL_FEATURES, joined_errors(parts).alias("_err"))
     ok = F.col("_err") == ""
     values = {f: F.col(f) for f in MODEL_FEATURES}
     p = F.when(ok, F.lit(1.0) / (F.lit(1.0) + F.exp(-model.logit(values))))

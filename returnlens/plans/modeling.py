@@ -51,14 +51,22 @@ class Prepared:
 
 def encoded(spark: SparkSession, data_dir: str):
     """The written feature table with category codes, and the vocabulary."""
-    feats = materialise(features(spark, data_dir), "feature_table")
+    return encode_rows(materialise(features(spark, data_dir), "feature_table"))
+
+
+def encode_rows(feats: DataFrame):
     vocab = vocabularies_from_codes(prep.category_vocabulary(feats))
     return prep.apply_codes(feats, vocab), vocab
 
 
-def prepare(spark: SparkSession, data_dir: str, exact_medians: bool = True) -> Prepared:
-    coded, vocab = encoded(spark, data_dir)
-    medians = prep.feature_medians(coded, exact=exact_medians)
+def prepare(spark: SparkSession, data_dir: str) -> Prepared:
+    return prepare_rows(materialise(features(spark, data_dir), "feature_table"))
+
+
+def prepare_rows(feats: DataFrame) -> Prepared:
+    """Model inputs of a written feature table, and the vocabularies and medians fitted on it."""
+    coded, vocab = encode_rows(feats)
+    medians = prep.feature_medians(coded)
     rows = materialise(prep.assemble(prep.impute(coded, medians)), "assembled")
     return Prepared(rows, prep.FittedState(vocab=vocab, medians=medians))
 
@@ -179,11 +187,15 @@ def rebalance(spark: SparkSession, data_dir: str, ratio: float = 1.0) -> DataFra
 
 
 # ---------------------------------------------------------------- training
+def fit_on_own_moments(prepared: Prepared, spec: models.ModelSpec):
+    """Fit a model on all prepared rows, scaled by their own moments, which join the fitted state."""
+    prepared.state.moments = prep.fit_moments(prepared.rows, vector="features")
+    return models.fit(spec, prep.scale_vector(prepared.rows, prepared.state.moments))
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the C = 1 balanced logistic model on all rows, scaled with their own moments."""
-    rows = prepare(spark, data_dir).rows
-    moments = prep.fit_moments(rows, vector="features")
-    model = models.fit(models.LOGISTIC, prep.scale_vector(rows, moments))
+    model = fit_on_own_moments(prepare(spark, data_dir), models.LOGISTIC)
     coefs = [(f, float(v)) for f, v in models.importances(model, MODEL_FEATURES)] + [("intercept", float(model.intercept))]
     return spark.createDataFrame(coefs, "feature string, coefficient double")
 
@@ -283,13 +295,6 @@ def load_model(spark: SparkSession, path: str):
     return model, prep.FittedState(vocab, medians, moments), meta
 
 
-def score_with_saved_model(spark: SparkSession, path: str, feature_rows: DataFrame) -> DataFrame:
-    """Score rows of the feature table with a saved model and the vocabularies, medians and moments saved with it."""
-    model, state, _ = load_model(spark, path)
-    rows = prep.assemble(prep.impute(prep.apply_codes(feature_rows, state.vocab), state.medians))
-    return models.predict(model, prep.scale_vector(rows, state.moments))
-
-
 def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Train the four candidates, score the test side, choose by F1 and save the winner.
 

@@ -1,32 +1,93 @@
-"""A saved model scores raw feature rows as the original does."""
+"""Saved models score requests and open orders from their folder alone."""
 
+import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from returnlens.operators import models, prep
-from returnlens.plans import modeling
-from returnlens.plans.common import features
+from returnlens.operators import models, prep, scoring
+from returnlens.operators.features import MODEL_FEATURES
+from returnlens.operators.labelling import open_orders
+from returnlens.plans import modeling, saved_models
+from returnlens.plans.common import features, materialise, table
+from returnlens.streaming.outcomes import latest_per_key
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, data_root):
-    return modeling.prepare(spark, os.path.join(data_root, "sf0.001"))
+def folder(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def prepared(spark, folder):
+    return modeling.prepare(spark, folder)
 
 
 @pytest.mark.parametrize("spec", [models.LOGISTIC, models.FOREST], ids=["logistic", "forest"])
-def test_reloaded_model_scores_feature_rows(spark, data_root, tmp_path, prepared, spec):
-    moments = prep.fit_moments(prepared.rows, vector="features")
-    scaled = prep.scale_vector(prepared.rows, moments)
-    model = models.fit(spec, scaled)
-    modeling.save_model(model, prep.FittedState(prepared.state.vocab, prepared.state.medians, moments), spec, str(tmp_path))
-    raw = features(spark, os.path.join(data_root, "sf0.001"))
-    got = sorted((r.sub_order_no, r.score) for r in modeling.score_with_saved_model(spark, str(tmp_path), raw).collect())
-    want = sorted((r.sub_order_no, r.score) for r in models.predict(model, scaled).collect())
-    assert [key for key, _ in got] == [key for key, _ in want]
-    assert [score for _, score in got] == pytest.approx([score for _, score in want], abs=1e-12)
-
-
-def test_round_trip(spark, data_root):
-    row = modeling.model_roundtrip(spark, os.path.join(data_root, "sf0.001")).first()
+def test_requests_score_as_with_the_original_model(spark, folder, tmp_path, prepared, spec):
+    model = modeling.fit_on_own_moments(prepared, spec)
+    modeling.save_model(model, prepared.state, spec, str(tmp_path))
+    requests = table(spark, folder, "score_requests")
+    found = {r.request_id: r for r in saved_models.score_requests(spark, str(tmp_path), requests).collect()}
+    parsed = scoring.request_fields(scoring.parse_request_body(requests)).distinct().collect()
+    vocab, rows = prepared.state.vocab, []
+    for r in parsed:
+        unseen = [f"unseen:{c}" for c in scoring.CATEGORICAL if r[c] is not None and r[c] not in vocab[c]]
+        errors = sorted([e for e in r["_err"].split("; ") if e] + unseen)
+        assert found[r.request_id].error == ("; ".join(errors) or None)
+        assert (found[r.request_id].rto_probability is None) == bool(errors)
+        if not errors:
+            values = [float(r[f]) for f in MODEL_FEATURES[:-2]] + [float(vocab[c][r[c]]) for c in scoring.CATEGORICAL]
+            rows.append((str(r.request_id), 0, values))
+    assert len(rows) > 20 and len(found) > len(rows)
+    expected = models.predict(model, prep.scale_vector(
+        spark.createDataFrame(rows, "sub_order_no string, is_rto int, features array<double>"), prepared.state.moments))
+    for r in expected.collect():
+        assert found[int(r.sub_order_no)].rto_probability == pytest.approx(r.score, abs=1e-12)
+
+
+def test_open_orders_use_the_history(spark, folder, tmp_path):
+    history = materialise(features(spark, folder), "history")
+    saved_models.save_history_model(history, models.LOGISTIC, str(tmp_path))
+    orders, lines = table(spark, folder, "order_exports"), table(spark, folder, "forward_reports")
+    rows = open_orders(orders, latest_per_key(lines))
+    newest = {}
+    for line in lines.collect():
+        if line.sub_order_num not in newest or newest[line.sub_order_num].updated_at < line.updated_at:
+            newest[line.sub_order_num] = line
+    final = {"return", "rto", "cancelled", "delivered", "shipped"}
+    expected = [(o.sub_order_no, newest[o.sub_order_no].order_status if o.sub_order_no in newest else None) for o in orders.collect()
+                if o.sub_order_no not in newest or (newest[o.sub_order_no].order_status or "").lower() not in final]
+    assert sorted(map(repr, expected)) == sorted(repr((r.sub_order_no, r.order_status)) for r in rows.collect())
+    scored = saved_models.score_orders_by_history(spark, str(tmp_path), rows).collect()
+    assert len(scored) == len(expected)
+    assert all((r.error is None) == (r.rto_probability is not None and 0 <= r.rto_probability <= 1) for r in scored)
+
+
+def test_unknown_groups_and_categories(spark, folder, tmp_path):
+    history = materialise(features(spark, folder), "history")
+    saved_models.save_history_model(history, models.LOGISTIC, str(tmp_path))
+    one = open_orders(table(spark, folder, "order_exports"), latest_per_key(table(spark, folder, "forward_reports"))).limit(1)
+    states = [history.where("state_clean is not null").first().delivery_state, "Atlantis 9"]  # made up: no such state, pin or product
+
+    def strange(state):
+        return one.selectExpr(*[{"product_name": "'unheard of'", "pin": "'999999'", "delivery_state": f"'{state}'"}.get(c, f"`{c}`") + f" AS `{c}`"
+                                for c in one.columns])
+
+    known, unknown = (saved_models.score_orders_by_history(spark, str(tmp_path), strange(s)).first() for s in states)
+    assert known.error is None and 0 < known.rto_probability < 1
+    assert unknown.error == "unseen:state_clean" and unknown.rto_probability is None and unknown.risk_level is None
+
+
+def test_missing_center_and_scale(spark):
+    """Missing centers count as 0, missing or zero scales as 1."""
+    values = {"a": 3.0, "b": 5.0, "c": 2.0}
+    model = scoring.LinearModel(("a", "b", "c"), (None, 1.0, 1.0), (2.0, None, 0.0), (1.0, 0.5, -2.0), 0.25)
+    row = spark.range(1).select(model.logit({k: F.lit(v) for k, v in values.items()}).alias("z")).first()
+    assert math.isclose(row.z, 0.25 + 3.0 / 2 + 0.5 * 4.0 - 2.0 * 1.0)
+
+
+def test_round_trip(spark, folder):
+    row = modeling.model_roundtrip(spark, folder).first()
     assert row.n_scored > 0 and row.max_abs_diff <= 1e-12 and row.same_predictions
