@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the scoring jobs return."""
 
 from returnlens.operators.scoring import REQUEST_FIELDS
+from returnlens.plans.orders_sql import FEATURES
 
 
 def _field_error(name: str, kind: str, lo, hi) -> str:
@@ -92,3 +93,31 @@ SELECT request_id, p AS rto_probability,
        CASE WHEN p < 0.3 THEN 'Low' WHEN p < 0.6 THEN 'Medium' WHEN p >= 0.6 THEN 'High' END AS risk_level,
        abs(p - 0.5) * 2.0 AS confidence, CAST(CASE WHEN p > 0.5 THEN 1 WHEN p <= 0.5 THEN 0 END AS INTEGER) AS rto_prediction
 FROM scored WHERE len(errs) = 0"""
+
+_NUMBERS = [n for n, kind, _, _ in REQUEST_FIELDS if kind != "string"]
+_CATEGORIES = [n for n, kind, _, _ in REQUEST_FIELDS if kind == "string"]
+
+
+def _unpivoted(names: list[str], kind: str) -> str:
+    """Every input of both sides as a row of its own."""
+    each = "unnest([" + ", ".join(f"'{n}'" for n in names) + "]) AS feature, unnest([{}]) AS value".format(
+        ", ".join(f"CAST({n} AS {kind})" for n in names))
+    return f"SELECT {each}, 1 AS h, 0 AS r FROM features UNION ALL SELECT {each}, 0, 1 FROM requests"
+
+
+FEATURE_DRIFT_REPORT_SQL = "WITH" + FEATURES + "," + CHECKED + f""",
+requests AS (SELECT {', '.join(f'{_value(n, k)} AS {n}' for n, k, _, _ in REQUEST_FIELDS)} FROM checked WHERE len(errors) = 0),
+numbers AS (SELECT * FROM ({_unpivoted(_NUMBERS, 'DOUBLE')}) WHERE value IS NOT NULL),
+upto AS (
+  SELECT feature, sum(h) OVER (PARTITION BY feature ORDER BY value) / nullif(sum(h) OVER (PARTITION BY feature), 0) AS hs,
+         sum(r) OVER (PARTITION BY feature ORDER BY value) / nullif(sum(r) OVER (PARTITION BY feature), 0) AS rs
+  FROM numbers),
+kinds AS (
+  SELECT feature, coalesce(value, 'nan') AS value, sum(h) AS h, sum(r) AS r FROM ({_unpivoted(_CATEGORIES, 'VARCHAR')}) GROUP BY ALL),
+totals AS (SELECT feature, sum(h) AS hn, sum(r) AS rn FROM kinds GROUP BY feature)
+SELECT feature, CAST(sum(h) AS BIGINT) AS n_history, CAST(sum(r) AS BIGINT) AS n_requests, avg(value) FILTER (WHERE h = 1) AS history_mean,
+       avg(value) FILTER (WHERE r = 1) AS request_mean, (SELECT max(abs(hs - rs)) FROM upto u WHERE u.feature = n.feature) AS drift
+FROM numbers n GROUP BY feature
+UNION ALL
+SELECT feature, CAST(any_value(hn) AS BIGINT), CAST(any_value(rn) AS BIGINT), NULL, NULL, sum(abs(h / nullif(hn, 0) - r / nullif(rn, 0))) / 2
+FROM kinds JOIN totals USING (feature) GROUP BY feature"""
