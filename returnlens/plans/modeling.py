@@ -142,9 +142,11 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oversampled rows; the number of base rows with fewer than 5 candidates is written beside them."""
     result = _smote(_train_side(spark, data_dir), seed=SEED, exact=False)
-    print(f"smote_approx_neighbours: {result.short_candidate_rows} base vectors found fewer than 5 candidates")
-    return result.rows
+    folder = work_dir(spark, "smote_approx_neighbours")
+    write_table(spark.createDataFrame([(result.short_candidate_rows,)], "base_rows_short_of_candidates long"), os.path.join(folder, "short"))
+    return write_table(result.rows, os.path.join(folder, "rows"))
 
 
 def _moments_frame(spark: SparkSession, moments: prep.Moments) -> DataFrame:

@@ -10,6 +10,7 @@ from returnlens.operators import metrics, prep, ranking
 from returnlens.operators.quantiles import box_from_quartiles, exact_quantiles
 from returnlens.operators.running import prefix_sums
 from returnlens.operators.smote import smote
+from returnlens.operators import neighbours
 
 
 def labelled_rows(spark, negatives, positives):
@@ -146,15 +147,16 @@ def test_smote_guard(spark):
     assert out.count() == 25 and out.where("synthetic").count() == 0
 
 
-@pytest.mark.parametrize("exact,budget", [(True, None), (True, 300), (False, 300)])
-def test_smote_neighbours_against_brute_force(spark, exact, budget):
+@pytest.mark.parametrize("exact,leaf_rows", [(True, 2048), (True, 12), (False, 12)])
+def test_smote_neighbours_against_brute_force(spark, monkeypatch, exact, leaf_rows):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", leaf_rows)
     rng = np.random.default_rng(11)
     neg = rng.normal(0, 1, (160, 4))
     pos = np.vstack([rng.normal(2, 1, (50, 4)), np.repeat(rng.normal(2, 1, (1, 4)), 4, axis=0)])
     rows = [(f"n{i}", 0, [float(x) for x in v]) for i, v in enumerate(neg)]
     rows += [(f"p{i}", 1, [float(x) for x in v]) for i, v in enumerate(pos)]
     df = spark.createDataFrame(rows, "sub_order_no string, is_rto int, features array<double>")
-    res = smote(df, exact=exact, pair_budget=budget)
+    res = smote(df, exact=exact)
     out = res.rows.collect()
     synth = [r for r in out if r["synthetic"]]
     assert len(out) == 320 and len(synth) == 160 - 54 and all(r["is_rto"] == 1 for r in synth)
