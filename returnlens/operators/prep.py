@@ -130,11 +130,15 @@ def three_way_split(df: DataFrame, test_fraction: float = 0.2, validation_fracti
     return stratified_sides(df, [test_fraction, validation_fraction], ["test", "validation", "train"], seed, label)
 
 
-def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, label: str = LABEL, fold_col: str = "fold") -> DataFrame:
-    """Fold 0..k-1 per row; each class is dealt into k parts whose sizes differ by at most one."""
+def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, label: str = LABEL, fold_col: str = "fold",
+                     order_cols: Sequence[str] | None = None) -> DataFrame:
+    """Fold 0..k-1 per row; each class is dealt into k parts whose sizes differ by at most one.
+
+    ``order_cols`` (default all) decide the fold, so tables that agree in them get the same folds.
+    """
     counts = ranking.class_counts(df, label)
     return ranking.assign_by_rank(df, label, seed, lambda v, n: ranking.equal_parts(n, k), side_col=fold_col,
-                                  counts=counts).withColumn(fold_col, F.col(fold_col).cast("int"))
+                                  counts=counts, order_cols=order_cols).withColumn(fold_col, F.col(fold_col).cast("int"))
 
 
 def side_summary(df: DataFrame, side_col: str, label: str = LABEL) -> DataFrame:

@@ -20,8 +20,8 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a lazy plan."""
-    return feature_table(labelled(spark, data_dir))
+    """The feature table as a lazy plan over the written labelled orders, which the three group rates read again."""
+    return feature_table(materialise(labelled(spark, data_dir), "labelled_orders"))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

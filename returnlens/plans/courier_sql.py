@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the courier jobs return."""
 
-from returnlens.plans.orders_sql import PIN_NORM, clean_state_sql
+from returnlens.plans.orders_sql import LABELLED, PIN_NORM, clean_state_sql
 
 _STRIP = r"regexp_replace(delivery_status, '^[\t\n\x0B\f\r\x1c-\x1f\x{85}\pZ]+|[\t\n\x0B\f\r\x1c-\x1f\x{85}\pZ]+$', '', 'g')"
 _FAILED = f"CASE WHEN upper({_STRIP}) IN ('RTO', 'RTO DELIVERED', 'UNDELIVERED', 'RETURNED') THEN 1 ELSE 0 END"
@@ -54,3 +54,33 @@ SELECT consignment_no, booked_at, delivered_at, sender_pincode, receiver_pincode
        receiver_address, delivery_status, attempts, weight_grams, coalesce(payment_mode, 'unknown') AS payment_mode,
        coalesce(declared_value, (SELECT med FROM m)) AS declared_value
 FROM kept"""
+
+_BRACKETS = r"\(([^()]*)\)[^()]*$"
+LINEHAUL_STATE_ROLLUP_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT ON (segment_id) *, {clean_state_sql(f"regexp_extract(destination_name, '{_BRACKETS}', 1)")} AS state
+  FROM linehaul_segments WHERE regexp_matches(destination_name, '{_BRACKETS}'))
+SELECT state, count(*) AS segments, count(DISTINCT trip_uuid) AS trips,
+       sum(actual_minutes) FILTER (WHERE planned_minutes IS NOT NULL) / nullif(sum(planned_minutes), 0) AS delay_ratio,
+       avg(CASE WHEN actual_minutes > planned_minutes THEN 1.0 ELSE 0.0 END) FILTER (WHERE planned_minutes IS NOT NULL) AS late_share,
+       avg(actual_km) AS avg_km
+FROM s GROUP BY state"""
+
+ENRICH_ORDERS_WITH_COURIERS_SQL = "WITH" + LABELLED + f""",
+keyed AS (SELECT sub_order_no, is_rto, {PIN_NORM.format(c='pin')} AS pin_norm, {clean_state_sql('delivery_state')} AS state_clean FROM labelled)
+SELECT k.*, p.total_shipments AS pin_shipments, p.failure_rate AS pin_failure_rate, p.avg_delivery_days AS pin_avg_days,
+       p.avg_address_quality AS pin_address_quality, s.shipments AS state_shipments, s.rto_rate AS state_failure_rate,
+       s.avg_days AS state_avg_days, l.delay_ratio AS linehaul_delay_ratio
+FROM keyed k LEFT JOIN ({COURIER_PIN_ROLLUP_SQL}) p ON p.pincode = k.pin_norm
+LEFT JOIN ({COURIER_STATE_ROLLUP_SQL}) s ON s.state = k.state_clean LEFT JOIN ({LINEHAUL_STATE_ROLLUP_SQL}) l ON l.state = k.state_clean"""
+
+PIN_DIRECTORY_MATCH_SQL = f"""
+WITH matched AS (
+  SELECT CASE WHEN pin IS NULL THEN 'missing' WHEN pincode IS NULL THEN 'unknown' ELSE 'found' END AS pin_status,
+         {clean_state_sql('state_name')} AS directory_state, {clean_state_sql('state')} AS typed_state
+  FROM forward_reports LEFT JOIN pin_directory ON pincode = {PIN_NORM.format(c='pin')})
+SELECT pin_status, directory_state, typed_state, count(*) AS n_lines, directory_state = typed_state AS states_agree,
+       (SELECT avg(CASE WHEN pin_status = 'found' THEN 1.0 ELSE 0.0 END) FROM matched WHERE pin_status <> 'missing') AS pin_found_share,
+       (SELECT avg(CASE WHEN directory_state = typed_state THEN 1.0 ELSE 0.0 END) FROM matched
+        WHERE directory_state IS NOT NULL AND typed_state IS NOT NULL) AS state_agree_share
+FROM matched GROUP BY ALL"""

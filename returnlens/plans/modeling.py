@@ -63,11 +63,11 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare_rows(materialise(features(spark, data_dir), "feature_table"))
 
 
-def prepare_rows(feats: DataFrame) -> Prepared:
-    """Model inputs of a written feature table, and the vocabularies and medians fitted on it."""
+def prepare_rows(feats: DataFrame, carry: tuple[str, ...] = ()) -> Prepared:
+    """Model inputs of a written feature table, and the vocabularies and medians fitted on it; ``carry`` names columns to keep."""
     coded, vocab = encode_rows(feats)
-    medians = prep.feature_medians(coded)
-    rows = materialise(prep.assemble(prep.impute(coded, medians)), "assembled")
+    medians, keep = prep.feature_medians(coded), (prep.KEY, prep.LABEL, *carry)
+    rows = materialise(prep.assemble(prep.impute(coded, medians, keep=keep), keep=keep), "assembled")
     return Prepared(rows, prep.FittedState(vocab=vocab, medians=medians))
 
 
@@ -82,7 +82,7 @@ class TrainingSet:
 
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     prepared = prepare(spark, data_dir)
-    split = materialise(prep.train_test_split(prepared.rows, 0.2, SEED), "split")
+    split = split_sides(prepared.rows)
     over = materialise(_smote(split.where(F.col("side") == "train").drop("side"), seed=SEED).rows, "oversampled")
     moments = prep.fit_moments(over, vector="features")
     train = materialise(prep.scale_vector(over, moments), "train_scaled")
@@ -93,12 +93,19 @@ def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.category_vocabulary(features(spark, data_dir))
+    """The written vocabulary of both categories."""
+    return materialise(prep.category_vocabulary(features(spark, data_dir)), "vocabulary")
+
+
+def _medians_frame(spark: SparkSession, medians: dict) -> DataFrame:
+    return spark.createDataFrame([(f, medians.get(f)) for f in MODEL_FEATURES], "feature string, median double")
 
 
 def _imputed(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
+    """Imputed rows, by medians that are written first."""
     coded, _ = encoded(spark, data_dir)
-    return prep.impute(coded, prep.feature_medians(coded, exact=exact))
+    medians = materialise(_medians_frame(spark, prep.feature_medians(coded, exact=exact)), "medians")
+    return prep.impute(coded, {r["feature"]: r["median"] for r in medians.collect()})
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +126,17 @@ def _summary(df: DataFrame, side_order) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _summary(prep.train_test_split(prepare(spark, data_dir).rows, 0.2, SEED), ["train", "test"])
+    return _summary(split_sides(prepare(spark, data_dir).rows), ["train", "test"])
+
+
+def split_sides(rows: DataFrame) -> DataFrame:
+    """The written assignment of every row to the training or the test side."""
+    return materialise(prep.train_test_split(rows, 0.2, SEED), "split")
+
+
+def split_folds(rows: DataFrame, k: int = 5) -> DataFrame:
+    """The written assignment of every row (sub_order_no, is_rto, features, ...) to a fold."""
+    return materialise(prep.stratified_folds(rows, k, SEED, order_cols=[prep.KEY, prep.LABEL, "features"]), "folds")
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +145,12 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    folds = prep.stratified_folds(prepare(spark, data_dir).rows, 5, SEED)
+    folds = split_folds(prepare(spark, data_dir).rows)
     return folds.groupBy("fold", "is_rto").agg(F.count(F.lit(1)).alias("rows")).orderBy("fold", "is_rto")
 
 
 def _train_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = materialise(prep.train_test_split(prepare(spark, data_dir).rows, 0.2, SEED), "split")
+    split = split_sides(prepare(spark, data_dir).rows)
     return split.where(F.col("side") == "train").drop("side")
 
 
@@ -155,8 +172,9 @@ def _moments_frame(spark: SparkSession, moments: prep.Moments) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written mean and scale of every feature."""
     imputed = _imputed(spark, data_dir, exact=True)
-    return _moments_frame(spark, prep.fit_moments(imputed, MODEL_FEATURES))
+    return materialise(_moments_frame(spark, prep.fit_moments(imputed, MODEL_FEATURES)), "moments")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +206,36 @@ def rebalance(spark: SparkSession, data_dir: str, ratio: float = 1.0) -> DataFra
     return spark.createDataFrame(rows, "strategy string, is_rto int, rows bigint, weight double")
 
 
+REBALANCED = "strategy string, sub_order_no string, is_rto int, features array<double>, synthetic boolean, weight double"
+
+
+def rebalanced_rows(train: DataFrame, strategy: str, ratio: float = 1.0, seed: int = SEED) -> DataFrame:
+    """Training rows (sub_order_no, is_rto, features) after one imbalance strategy, with synthetic and weight.
+
+    ``smote`` adds minority rows up to ``ratio`` times the majority,
+    ``undersample`` keeps at most minority / ``ratio`` majority rows,
+    ``class_weight`` weighs classes by their balanced weight, ``none`` changes nothing.
+    """
+    rows = train.select(prep.KEY, prep.LABEL, "features", F.lit(False).alias("synthetic"))
+    if strategy == "smote":
+        rows = _smote(train, seed=seed, ratio=ratio).rows
+    elif strategy == "undersample":
+        rows = prep.undersample(rows, ratio, seed)
+    elif strategy not in ("class_weight", "none"):
+        raise ValueError(f"unknown imbalance strategy {strategy!r}")
+    weights = prep.balanced_weights(ranking.class_counts(train, prep.LABEL)) if strategy == "class_weight" else {}
+    return prep.with_weights(rows, weights).withColumn("strategy", F.lit(strategy)).to(T.StructType.fromDDL(REBALANCED))
+
+
+def rebalance_training_set(spark: SparkSession, data_dir: str, ratio: float = 0.75) -> DataFrame:
+    """The training side after each imbalance strategy."""
+    train, out = _train_side(spark, data_dir), None
+    for strategy in ("none", "class_weight", "undersample", "smote"):
+        rows = rebalanced_rows(train, strategy, ratio)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 # ---------------------------------------------------------------- training
 def fit_on_own_moments(prepared: Prepared, spec: models.ModelSpec):
     """Fit a model on all prepared rows, scaled by their own moments, which join the fitted state."""
@@ -272,8 +320,7 @@ def save_model(model, state: prep.FittedState, spec: models.ModelSpec, path: str
         vocab_rows = [(c, k, int(v)) for c, d in state.vocab.items() for k, v in d.items()]
         vocab_table = spark.createDataFrame(vocab_rows, "column_name string, category string, code int")
     vocab_table.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-    med_rows = [(f, state.medians.get(f)) for f in MODEL_FEATURES]
-    spark.createDataFrame(med_rows, "feature string, median double").write.mode("overwrite").parquet(
+    _medians_frame(spark, state.medians).write.mode("overwrite").parquet(
         os.path.join(path, "medians"))
     _moments_frame(spark, state.moments).write.mode("overwrite").parquet(os.path.join(path, "moments"))
     meta = {"name": spec.name, "kind": spec.kind, "params": spec.param_text(), "features": MODEL_FEATURES}
@@ -300,7 +347,9 @@ def load_model(spark: SparkSession, path: str):
 def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Train the four candidates, score the test side, choose by F1 and save the winner.
 
-    Returns (leaderboard, runs table, saved model folder).
+    Returns (leaderboard, runs table, saved model folder).  Runs that share
+    ``out_dir`` replace its leaderboard and chosen model, and append to one
+    runs table.
     """
     out_dir = out_dir or work_dir(spark, "model_selection")
     ts = training_set(spark, data_dir)
@@ -312,8 +361,9 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     union = preds[0]
     for p in preds[1:]:
         union = union.unionByName(p)
-    per_model = metrics.all_metrics(union, ["model", "position"]).cache()
-    board = leaderboard(per_model).cache()
+    union = materialise(union, "test_predictions")  # read several times
+    per_model = materialise(metrics.all_metrics(union, ["model", "position"]), "model_metrics")
+    board = write_table(leaderboard(per_model), os.path.join(out_dir, "leaderboard"))
     winner = board.where("chosen").first()["model"]
     model, spec = fitted[winner]
     save_model(model, ts.prepared.state, spec, os.path.join(out_dir, "chosen_model"))
@@ -326,9 +376,7 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
                         **{m: b[m] for m in metrics.METRICS},
                         "confusion": [[r["tn"], r["fp"]], [r["fn"], r["tp"]]], "logged_at": now})
     runs = append_runs(spark, os.path.join(out_dir, "runs"), records)
-    board_path = os.path.join(out_dir, "leaderboard")
-    board.write.mode("overwrite").parquet(board_path)
-    return spark.read.parquet(board_path), runs, os.path.join(out_dir, "chosen_model")
+    return board, runs, os.path.join(out_dir, "chosen_model")
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +417,7 @@ CV_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 
 def cross_validate_frame(rows: DataFrame, spec: models.ModelSpec = models.LOGISTIC, k: int = 5) -> DataFrame:
     """(fold, metric, value, rows): refit on each fold's complement, score the held-out fold."""
-    folds = materialise(prep.stratified_folds(rows, k, SEED), "folds")
+    folds = split_folds(rows, k)
 
     def one_fold(f: int) -> DataFrame:
         train = folds.where(F.col("fold") != f)
@@ -381,6 +429,7 @@ def cross_validate_frame(rows: DataFrame, spec: models.ModelSpec = models.LOGIST
     preds = None
     for p in fit_all([lambda f=f: one_fold(f) for f in range(k)]):
         preds = p if preds is None else preds.unionByName(p)
+    preds = materialise(preds, "fold_predictions")
     per_fold = metrics.all_metrics(preds, ["fold"])
     sizes = preds.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"))
     long = per_fold.select("fold", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
@@ -413,9 +462,12 @@ def chosen_spec(spark: SparkSession, model_dir: str) -> models.ModelSpec:
 
 
 def validate_chosen_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Five-fold cross-validation of the chosen model's settings (logistic unless a saved model is given)."""
-    spec = chosen_spec(spark, model_dir) if model_dir else models.LOGISTIC
-    return summarise_folds(cross_validate_frame(prepare(spark, data_dir).rows, spec))
+    """Five-fold cross-validation of the chosen model's type and settings; the summary is written.
+
+    The choice is read from a saved model's folder.  Without one, training and selection run first.
+    """
+    spec = chosen_spec(spark, model_dir or train_and_select(spark, data_dir)[2])
+    return materialise(summarise_folds(cross_validate_frame(prepare(spark, data_dir).rows, spec)), "validation")
 
 
 # ---------------------------------------------------------------- stand-in scores
@@ -469,8 +521,8 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pin, state and product rates for each row from the other folds' rows only."""
-    lab = add_state_clean(add_pin(labelled(spark, data_dir)))
-    folded = materialise(prep.stratified_folds(lab, 5, SEED), "folded")
+    keys = tuple(key for key, _, _ in RATE_GROUPS)
+    folded = split_folds(prepare_rows(materialise(features(spark, data_dir), "feature_table"), keys).rows).drop("features")
     out = folded
     for key, rate, count in RATE_GROUPS:
         per = folded.where(F.col(key).isNotNull()).groupBy(key, "fold").agg(
