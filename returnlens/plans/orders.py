@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.operators import features as feat
-from returnlens.operators import quantiles, reports
+from returnlens.operators import outcome_checks, quantiles, reports
 from returnlens.operators.known_rates import attach_known_rates
 from returnlens.operators.labelling import filter_states as _filter_states, label_audit as _label_audit
 from returnlens.operators.labelling import label_orders, order_outcome_join as _order_outcome_join
@@ -258,3 +258,11 @@ def point_in_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [key for key, _, _ in feat.RATE_GROUPS]
     rows = materialise(rows.select("sub_order_no", "updated_at", "order_day", *keys, "is_rto"), "dated_outcomes")
     return attach_known_rates(rows).drop(*keys, "is_rto")
+
+
+def outcome_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcome_checks.outcome_maturity(table(spark, data_dir, "order_exports"), table(spark, data_dir, "forward_reports"))
+
+
+def reconcile_orders_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcome_checks.reconcile(table(spark, data_dir, "order_exports"), table(spark, data_dir, "forward_reports"))

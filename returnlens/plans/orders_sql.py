@@ -253,3 +253,33 @@ SELECT sub_order_no, updated_at, order_day, p.rate AS pin_rto_rate, p.n AS pin_o
 FROM dated LEFT JOIN pin_known p ON pin_norm = pin_key AND order_day = pin_day
 LEFT JOIN state_known s ON state_clean = state_key AND order_day = state_day
 LEFT JOIN product_known t ON product_name = product_key AND order_day = product_day"""
+
+_LABEL = """CASE WHEN lower({c}) IN ('return', 'rto', 'cancelled') THEN 1 WHEN lower({c}) IN ('delivered', 'shipped') THEN 0 END"""
+
+OUTCOME_MATURITY_SQL = f"""
+WITH days AS (SELECT sub_order_no, min({PARSE_DAY.format(c='order_date')}) AS day FROM order_exports GROUP BY sub_order_no HAVING day IS NOT NULL),
+aged AS (SELECT *, day + CAST(age_days AS INTEGER) AS limit_day FROM days, (SELECT unnest([7, 14, 21, 30]) AS age_days)),
+labels AS (
+  SELECT a.sub_order_no, a.day, a.age_days,
+         (SELECT arg_max_null(order_status, updated_at) FROM forward_reports f WHERE f.sub_order_num = a.sub_order_no AND f.updated_at < a.limit_day) AS then_status,
+         (SELECT arg_max_null(order_status, updated_at) FROM forward_reports f WHERE f.sub_order_num = a.sub_order_no) AS final_status
+  FROM aged a WHERE limit_day <= (SELECT max(updated_at) FROM forward_reports))
+SELECT CAST(date_trunc('month', day) AS DATE) AS order_month, CAST(age_days AS INTEGER) AS age_days, count(*) AS orders,
+       count({_LABEL.format(c='then_status')}) AS labelled, avg({_LABEL.format(c='then_status')}) AS return_rate,
+       count(*) FILTER (WHERE {_LABEL.format(c='then_status')} = {_LABEL.format(c='final_status')}) AS settled
+FROM labels GROUP BY ALL"""
+
+RECONCILE_ORDERS_WITH_OUTCOMES_SQL = f"""
+WITH e AS (
+  SELECT sub_order_no AS k, count(*) AS export_lines,
+         CASE WHEN bool_and(reason_for_credit_entry = 'DELIVERED') THEN 'delivered'
+              WHEN bool_and(reason_for_credit_entry IN ('RTO_COMPLETE', 'RTO_LOCKED', 'CANCELLED')) THEN 'returned' ELSE 'unclear' END AS export_outcome
+  FROM order_exports GROUP BY sub_order_no),
+r AS (
+  SELECT sub_order_num AS k, count(*) AS report_lines,
+         coalesce(CASE {_LABEL.format(c='arg_max_null(order_status, updated_at)')} WHEN 1 THEN 'returned' WHEN 0 THEN 'delivered' END, 'unclear') AS report_outcome
+  FROM forward_reports GROUP BY sub_order_num)
+SELECT k AS sub_order_no, coalesce(export_lines, 0) AS export_lines, coalesce(report_lines, 0) AS report_lines, export_outcome, report_outcome,
+       CASE WHEN report_lines IS NULL THEN 'only_export' WHEN export_lines IS NULL THEN 'only_report'
+            WHEN 'unclear' IN (export_outcome, report_outcome) THEN 'unclear' WHEN export_outcome = report_outcome THEN 'agree' ELSE 'disagree' END AS result
+FROM e FULL JOIN r USING (k)"""
