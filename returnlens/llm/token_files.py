@@ -32,7 +32,7 @@ from returnlens.session import work_dir
 BLOCK_IDS = 1 << 16
 FILE_TEXT_BYTES = 32 << 20
 ENCODED_BYTES = 2 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS, LEARNED_AT_ONCE = 500_000, 4096
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 _MAGIC = b"IDPLANES"
@@ -74,11 +74,15 @@ class WordEncoder:
         self.ids = pa.array([[], [self.end_id]], type=pa.list_(pa.uint32()))
 
     def _learn(self, new: pa.StringArray) -> None:
-        made = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, made), dtype=np.int64, count=len(made)))])
-        ids = np.fromiter(chain.from_iterable(made), dtype=np.uint32, count=int(starts[-1]))
+        """Encode new words, a few thousand at a time, as the tokenizer's results take much memory."""
+        ids, sizes = [], []
+        for start in range(0, len(new), LEARNED_AT_ONCE):
+            part = new.slice(start, LEARNED_AT_ONCE).to_pylist()
+            made = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, made), dtype=np.int64, count=len(made)))
+            ids.append(np.fromiter(chain.from_iterable(made), dtype=np.uint32, count=int(sizes[-1].sum())))
         self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, list_column(ids, starts)])
+        self.ids = pa.concat_arrays([self.ids, list_column(np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by the end id, and how many each text has."""

@@ -59,6 +59,7 @@ def chunks(column: pa.Array, most_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
         last = min(max(last, first + 1), rows, first + 60_000)
         yield Chunk(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks and stages
 
 
 def mix(x: np.ndarray) -> np.ndarray:
