@@ -7,7 +7,7 @@ write it to a fresh folder below ``spark.checkpoint.dir`` first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from returnlens.operators import features as feat
@@ -221,15 +221,23 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per (section, item, measure): missing values, duplicate keys,
     class balance, weekday and state rates, price by outcome, distinct
-    counts, top products, and row counts of the courier exports.
+    counts, top products, and row counts of the courier exports, all with a
+    value; then the first rows of each table, column by column, as text.
     """
-    lab = labelled(spark, data_dir)
+    lab = materialise(labelled(spark, data_dir), "labelled_orders")
     parts = []
 
     def long(df: DataFrame, section: str, item, measures) -> DataFrame:
         item_col = F.lit(item) if isinstance(item, str) and not item.startswith("col:") else F.col(item[4:]).cast("string")
         arr = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-        return df.select(F.lit(section).alias("section"), item_col.alias("item"), F.inline(arr))
+        return df.select(F.lit(section).alias("section"), item_col.alias("item"), F.inline(arr), F.lit(None).cast("string").alias("text"))
+
+    def first_rows(df: DataFrame, name: str, order: list[str]) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.lit(None).cast("double").alias("value"), F.col(c).cast("string").alias("text"))
+                          for c in df.columns])
+        number = F.row_number().over(Window.orderBy(*order))  # over the few rows of the preview
+        numbered = reports.preview(df, order).select(number.cast("string").alias("item"), cells.alias("cells"))
+        return numbered.select(F.lit(f"preview_{name}").alias("section"), "item", F.inline("cells"))
 
     parts.append(long(reports.missing_profile(lab), "missing_values", "col:column_name", ["null_count", "null_pct"]))
     parts.append(long(duplicate_keys(spark, data_dir), "duplicate_keys", "col:table_name", ["duplicate_rows"]))
@@ -245,6 +253,9 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("courier_shipments", "linehaul_segments"):
         counts = table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(long(counts, "table_rows", name, ["rows"]))
+    parts.append(first_rows(lab, "labelled_orders", ["sub_order_no", "order_status"]))
+    parts.append(first_rows(table(spark, data_dir, "courier_shipments"), "courier_shipments", ["consignment_no", "booked_at"]))
+    parts.append(first_rows(table(spark, data_dir, "linehaul_segments"), "linehaul_segments", ["segment_id"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
