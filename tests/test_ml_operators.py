@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from returnlens.operators import metrics, prep, ranking
+from returnlens.operators import metrics, models, prep, ranking
 from returnlens.operators.quantiles import box_from_quartiles, exact_quantiles
 from returnlens.operators.running import prefix_sums
 from returnlens.operators.smote import smote
@@ -80,6 +80,13 @@ def test_exact_quantiles_of_repeats_and_null_groups(spark):
     assert got == {None: (500, [7.0, 7.0, 7.0]), 1: (401, [0.0, 5.0, 100.0])}
 
 
+def test_training_rows_are_dealt_evenly(spark):
+    uneven = spark.range(0, 9000, 1, 1).union(spark.range(0, 1000, 1, 3))
+    sizes = [r["count"] for r in models.evenly(uneven, 10_000, least=10_000).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.1 * min(sizes)
+    assert models.evenly(uneven, 10_000) is uneven
+
+
 def test_box_statistics(spark):
     df = spark.createDataFrame([(0, 1.0), (0, 2.0), (0, 3.0), (0, 10.0)], "g int, v double")
     box = box_from_quartiles(df, exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]), ["g"], "v").first()
