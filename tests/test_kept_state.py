@@ -1,11 +1,14 @@
 """What training keeps: folds, runs, the chosen model, and rebalanced rows."""
 
 import os
+import random
 from collections import Counter
 
 import pytest
 
 from returnlens.operators import models
+from returnlens.operators.features import MODEL_FEATURES
+from returnlens.operators.prep import FittedState
 from returnlens.plans import modeling
 from returnlens.plans.common import features, materialise
 
@@ -47,6 +50,20 @@ def test_runs_add_up_and_the_winner_is_validated(spark, folder, tmp_path, monkey
         assert len(r.fold_values) == 5 and r.min == min(r.fold_values) <= r.mean <= max(r.fold_values) == r.max
 
 
+def test_validation_after_selection_prepares_the_rows_once(spark, monkeypatch):
+    rng, calls = random.Random(4), []
+    rows = [(f"k{i}", i % 2, [rng.random() + i % 2 for _ in MODEL_FEATURES]) for i in range(80)]
+
+    def prepare(*_):
+        calls.append(1)
+        return modeling.Prepared(spark.createDataFrame(rows, "sub_order_no string, is_rto int, features array<double>"), FittedState())
+
+    monkeypatch.setattr(modeling, "prepare", prepare)
+    monkeypatch.setattr(models, "CANDIDATES", (models.LOGISTIC,))
+    assert modeling.validate_chosen_model(spark, "unused").count() == 5
+    assert len(calls) == 1
+
+
 def test_rebalanced_rows(spark):
     rows = [(f"n{i}", 0, [float(i), 1.0]) for i in range(50)] + [(f"p{i}", 1, [float(i), 2.0]) for i in range(20)]
     train = spark.createDataFrame(rows, "sub_order_no string, is_rto int, features array<double>")
